@@ -98,7 +98,7 @@ def name_key(c: Column | str) -> Column:
 
 def sorted_list_text(items: Column, escape: bool = True) -> Column:
     """Join a set of strings sorted by code point with commas; NULL when empty."""
-    joined = F.array_join(F.array_sort(items), ",")
+    joined = F.array_join(F.sort_array(items), ",")
     if escape:
         joined = escape_entities(joined)
     return F.when(F.size(items) > 0, joined)

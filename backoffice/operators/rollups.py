@@ -47,8 +47,11 @@ def totals_with_lists(lines: DataFrame, total_keys: Sequence[str], amount: str,
     grouped = lines.groupBy(*total_keys).agg(*aggs)
 
     w = Window.partitionBy(*list_keys)
-    out = grouped
-    for name, spec in lists.items():
-        merged = F.array_distinct(F.flatten(F.collect_list(f"__set_{name}").over(w)))
-        out = out.withColumn(name, sorted_list_text(merged, escape=spec.escape))
-    return out.drop(*[f"__set_{n}" for n in lists])
+    merged = grouped.select(
+        *grouped.columns,
+        *[F.array_distinct(F.flatten(F.collect_list(f"__set_{name}").over(w))).alias(f"__all_{name}")
+          for name in lists])
+    return merged.select(
+        *[c for c in grouped.columns if not c.startswith("__set_")],
+        *[sorted_list_text(F.col(f"__all_{name}"), escape=spec.escape).alias(name)
+          for name, spec in lists.items()])

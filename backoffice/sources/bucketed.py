@@ -1,0 +1,121 @@
+"""A keyed table that is updated by replacing hash buckets, copy-on-write.
+
+Rows are spread over a fixed number of buckets by a hash of the key.  An
+update writes new files for the buckets it touches only, under a folder of
+its own version, and then records a manifest naming those buckets.  A version
+counts once its manifest is written, so readers never see half an update, an
+update can be replayed without effect, and a stopped writer resumes after the
+last recorded version.  The manifest has one row per touched bucket, so the
+list of current folders is small however large the table grows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    """Copy-on-write table under ``root`` keyed by ``keys`` with a fixed ``schema``."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType,
+                 buckets: int = 64, bucket_keys: Sequence[str] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+        self.buckets = buckets
+        # Rows that must be rewritten together share a bucket: hash a prefix of the key.
+        self.bucket_keys = list(bucket_keys or keys)
+
+    def bucket(self) -> Column:
+        return bucket_of(self.bucket_keys, self.buckets)
+
+    # ------------------------------------------------------------------ manifest
+    def _manifest_path(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def _manifest(self) -> DataFrame | None:
+        try:
+            return (self.spark.read.schema("bucket int, version bigint")
+                    .json(self._manifest_path()).where(F.col("version").isNotNull()))
+        except Exception:
+            return None
+
+    def versions(self) -> list[int]:
+        m = self._manifest()
+        if m is None:
+            return []
+        return sorted(r.version for r in m.select("version").distinct().collect())
+
+    def last_version(self) -> int:
+        v = self.versions()
+        return v[-1] if v else -1
+
+    def has_version(self, version: int) -> bool:
+        return version in set(self.versions())
+
+    def _current(self, only: Sequence[int] | None = None) -> dict[int, int]:
+        m = self._manifest()
+        if m is None:
+            return {}
+        if only is not None:
+            m = m.where(F.col("bucket").isin(list(only)))
+        rows = m.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+        return {r.bucket: r.version for r in rows}
+
+    def _paths(self, current: dict[int, int]) -> list[str]:
+        return [f"{self.root}/v={v}/{BUCKET}={b}" for b, v in sorted(current.items())]
+
+    # ------------------------------------------------------------------ reads
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        paths = self._paths(self._current(buckets))
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    # ------------------------------------------------------------------ writes
+    def _commit(self, version: int, touched: Sequence[int]) -> None:
+        rows = [(int(b), int(version)) for b in touched]
+        (self.spark.createDataFrame(rows, "bucket int, version bigint").coalesce(1)
+         .write.mode("overwrite").json(f"{self._manifest_path()}/v={version}"))
+
+    def _touched(self, df: DataFrame) -> list[int]:
+        return [r[0] for r in df.select(BUCKET).distinct().collect()]
+
+    def replace_buckets(self, rows: DataFrame, touched: Sequence[int], version: int) -> bool:
+        """Make ``rows`` the whole content of the ``touched`` buckets.  False if already applied."""
+        if self.has_version(version):
+            return False
+        data = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket())
+        (data.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+         .parquet(f"{self.root}/v={version}"))
+        self._commit(version, touched)
+        return True
+
+    def upsert(self, updates: DataFrame, version: int) -> bool:
+        """Insert or replace rows by key.  False if this version was already applied."""
+        if self.has_version(version):
+            return False
+        updates = updates.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket())
+        touched = self._touched(updates)
+        if not touched:
+            self._commit(version, [])
+            return True
+        old = self.read(touched)
+        cond = None
+        for k in self.keys:
+            c = old[k].eqNullSafe(updates[k])
+            cond = c if cond is None else cond & c
+        kept = old.join(updates.select(*self.keys), cond, "left_anti")
+        merged = kept.unionByName(updates.drop(BUCKET))
+        return self.replace_buckets(merged, touched, version)

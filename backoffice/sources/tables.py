@@ -10,6 +10,7 @@ the padding itself.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,9 +50,28 @@ class SchemaMismatch(ValueError):
     """A source table lacks a column of its fixed schema or has changed its type."""
 
 
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+    "timestamp_ntz": T.TimestampNTZType(), "boolean": T.BooleanType(), "double": T.DoubleType(),
+    "date": T.DateType(),
+}
+
+
+def ddl_schema(ddl: str) -> T.StructType:
+    """A flat schema from ``name type, ...`` text, without needing a running session."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl.strip()):
+        name, kind = part.split(None, 1)
+        kind = kind.strip().lower()
+        m = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", kind)
+        dtype = T.DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE_TYPES[kind]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)
+
+
 def schema_of(name: str) -> T.StructType:
     """The fixed schema of a source table."""
-    return T.StructType.fromDDL(SCHEMAS[name])
+    return ddl_schema(SCHEMAS[name])
 
 
 def table_path(base: str, name: str) -> str:
