@@ -48,12 +48,20 @@ def _term_ok(as_of: dt.datetime, grace_days: int) -> Column:
 
 
 def _position_matches(rates: DataFrame, posnhist: DataFrame) -> DataFrame:
-    """Keep rates (with ``term_date``) that have a spell for the class open or ended on the term date."""
-    spells = posnhist.select(F.col("empl_no").alias("s_empl"), F.col("classify").alias("s_class"),
-                             "enddate")
-    cond = ((rates.empl_no == spells.s_empl) & (rates.classify == spells.s_class)
-            & (spells.enddate.isNull() | (spells.enddate == rates.term_date)))
-    return rates.join(spells, cond, "left_semi")
+    """Keep rates (with ``term_date``) that have a spell for the class open or ended on the term date.
+
+    The test "end date is NULL or equals the term date" is split into two
+    equality semi joins against distinct spells (open spells by employee and
+    class; closed spells by employee, class and end date), so a class with
+    very many spells is reduced map-side instead of being scanned per rate.
+    A rate passing both tests appears twice; callers deduplicate.
+    """
+    open_spells = (posnhist.where(F.col("enddate").isNull())
+                   .select("empl_no", "classify").distinct())
+    closed = (posnhist.where(F.col("enddate").isNotNull())
+              .select("empl_no", "classify", F.col("enddate").alias("term_date")).distinct())
+    return (rates.join(open_spells, ["empl_no", "classify"], "left_semi")
+            .unionByName(rates.join(closed, ["empl_no", "classify", "term_date"], "left_semi")))
 
 
 def position_candidates(payrate: DataFrame, employee: DataFrame, person: DataFrame,
@@ -137,7 +145,7 @@ def feed_exclusion_reasons(payrate: DataFrame, employee: DataFrame, person: Data
     rates = (payrate.join(emp, "empl_no", "left").join(cls, "classify", "left")
              .join(per, "empl_no", "left"))
     keys = rates.where(F.col("has_person")).select("empl_no", "classify", "term_date").distinct()
-    placed = (_position_matches(keys, posnhist)
+    placed = (_position_matches(keys, posnhist).distinct()
               .select(F.col("empl_no").alias("p_empl"), F.col("classify").alias("p_class"),
                       F.col("term_date").alias("p_term"), F.lit(True).alias("has_position")))
     # term_date is NULL for people still employed, so it is matched NULL-safely.

@@ -20,22 +20,25 @@ def payroll_checks(employee: DataFrame, checkhi2: DataFrame, checkhis: DataFrame
 
     Every matching (line, employee row, header row) combination counts, so a
     repeated employee or header row doubles the check's amount, as in the
-    view.  Summing the lines per check before the joins keeps that result and
-    moves one row per check instead of one per line.
+    view.  Lines are summed per check and identical header and employee rows
+    are counted, and the total is the product: one row per output row is
+    ever joined, however often a row is repeated.
     """
     per_check = (checkhi2.where(F.col("code") == F.lit(code))
                  .groupBy("empl_no", "check_no").agg(F.sum("amt").alias("amt")))
-    joined = (per_check.join(checkhis, ["empl_no", "check_no"])
-              .join(employee.select("empl_no", "f_name", "l_name"), "empl_no"))
-    out = (joined.groupBy("empl_no", "f_name", "l_name", "check_no", "iss_date", "pay_run",
-                          "trans_date")
-           .agg(F.sum("amt").cast("decimal(28,2)").alias("CheckAmt")))
-    return out.select(F.col("check_no").alias("CheckNum"), "CheckAmt",
-                      F.col("iss_date").alias("CheckDate"),
-                      F.col("empl_no").cast("string").alias("EmployeeID"),
-                      F.col("f_name").alias("EmployeeFirstName"),
-                      F.col("l_name").alias("EmployeeLastName"), "pay_run",
-                      F.col("trans_date").alias("checkrundate"))
+    headers = (checkhis.groupBy("empl_no", "check_no", "iss_date", "pay_run", "trans_date")
+               .agg(F.count(F.lit(1)).alias("header_copies")))
+    people = (employee.groupBy("empl_no", "f_name", "l_name")
+              .agg(F.count(F.lit(1)).alias("employee_copies")))
+    joined = per_check.join(headers, ["empl_no", "check_no"]).join(people, "empl_no")
+    amount = F.col("amt") * F.col("header_copies") * F.col("employee_copies")
+    return joined.select(F.col("check_no").alias("CheckNum"),
+                         amount.cast("decimal(28,2)").alias("CheckAmt"),
+                         F.col("iss_date").alias("CheckDate"),
+                         F.col("empl_no").cast("string").alias("EmployeeID"),
+                         F.col("f_name").alias("EmployeeFirstName"),
+                         F.col("l_name").alias("EmployeeLastName"), "pay_run",
+                         F.col("trans_date").alias("checkrundate"))
 
 
 def run_payroll_checks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -306,7 +306,8 @@ def monthly_headcount(employee: DataFrame, person: DataFrame,
               .where(F.col("s") <= F.col("e"))
               .select("empl_no", "home_orgn",
                       F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 MONTH"))).alias("month")))
-    return months.groupBy("month", "home_orgn").agg(F.count_distinct("empl_no").alias("headcount"))
+    # One row per employee and month already, so a plain count is the distinct count.
+    return months.groupBy("month", "home_orgn").agg(F.count(F.lit(1)).alias("headcount"))
 
 
 def run_monthly_headcount(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -328,23 +329,32 @@ GROUP BY 1, 2
 
 def annual_turnover(employee: DataFrame, person: DataFrame, first_year: int = 2015,
                     last_year: int = 2022) -> DataFrame:
-    """Terminations per year against the headcount at the start of the year."""
+    """Terminations per year against the headcount at the start of the year.
+
+    One pass: each employee expands to the years they were on staff on
+    1 January (after the hire year, up to the termination year) plus the year
+    they left, and both counts are summed per year.
+    """
     spark = employee.sparkSession
     staff = _on_staff(employee, person)
     lo, hi = F.lit(first_year), F.lit(last_year)
-    # Hired before 1 January of y and not gone by then: years after the hire year up to the term year.
-    start_from = F.greatest(F.year("hire_date") + 1, lo)
-    start_to = F.least(F.coalesce(F.year("term_date"), hi), hi)
-    starts = (staff.where(F.col("hire_date").isNotNull())
-              .select("empl_no", start_from.alias("a"), start_to.alias("b"))
-              .where(F.col("a") <= F.col("b"))
-              .select("empl_no", F.explode(F.sequence("a", "b")).alias("year"))
-              .groupBy("year").agg(F.count_distinct("empl_no").alias("start_headcount")))
-    terms = (staff.where(F.year("term_date").between(first_year, last_year))
-             .groupBy(F.year("term_date").alias("year"))
-             .agg(F.count_distinct("empl_no").alias("terminations")))
+    # Hired before 1 January of y means y > hire year; still there then means y <= term year.
+    a = F.greatest(F.year("hire_date") + 1, lo)
+    b = F.least(F.coalesce(F.year("term_date"), hi), hi)
+    starts = F.when(F.col("hire_date").isNotNull() & (a <= b),
+                    F.transform(F.sequence(a, b), lambda y: F.struct(y.alias("year"),
+                                                                       F.lit(1).alias("s"),
+                                                                       F.lit(0).alias("t"))))
+    term_year = F.year("term_date")
+    leaves = F.when(term_year.between(first_year, last_year),
+                    F.array(F.struct(term_year.alias("year"), F.lit(0).alias("s"), F.lit(1).alias("t"))))
+    empty = F.array().cast("array<struct<year:int,s:int,t:int>>")
+    events = F.concat(F.coalesce(starts, empty), F.coalesce(leaves, empty))
+    counts = (staff.select(F.explode(events).alias("e"))
+              .groupBy(F.col("e.year").alias("year"))
+              .agg(F.sum("e.s").alias("start_headcount"), F.sum("e.t").alias("terminations")))
     years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
-    out = (years.join(starts, "year", "left").join(terms, "year", "left")
+    out = (years.join(counts, "year", "left")
            .select("year", F.coalesce("start_headcount", F.lit(0)).cast("bigint").alias("start_headcount"),
                    F.coalesce("terminations", F.lit(0)).cast("bigint").alias("terminations")))
     return out.withColumn("rate", F.when(F.col("start_headcount") > 0,

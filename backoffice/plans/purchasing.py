@@ -51,6 +51,16 @@ WHERE rtrim(t.check_no, ' ') > '0' AND t.ck_date > TIMESTAMP '2015-12-31 00:00:0
 
 
 # --------------------------------------------------------------------------- check view
+def paid_after(transact: DataFrame, cutoff: dt.datetime = CHECK_CUTOFF) -> DataFrame:
+    """Paid ledger lines dated after the cutoff, before any vendor lookup."""
+    return transact.where(is_paid() & (F.col("ck_date") > ntz(cutoff)))
+
+
+def vendor_copies(vendor: DataFrame) -> DataFrame:
+    """Rows per (vendor number, name): how many times the views repeat each line of that vendor."""
+    return vendor.groupBy("vend_no", "ven_name").agg(F.count(F.lit(1)).alias("copies"))
+
+
 def ap_checks(transact: DataFrame, vendor: DataFrame,
               cutoff: dt.datetime = CHECK_CUTOFF) -> DataFrame:
     """Accounts-payable check view.
@@ -59,14 +69,20 @@ def ap_checks(transact: DataFrame, vendor: DataFrame,
     the invoices and purchase orders paid by the same vendor check (any date
     or year).  An invoice is listed only from lines that carry an order
     number; lists are sorted, comma-joined, entity-escaped and NULL when empty.
+
+    Every line pairs with every vendor row of its number, so a group's total
+    is the lines' sum times the number of identical (number, name) rows.  The
+    ledger is therefore summed first and joined to the vendor counts after:
+    repeated vendor rows never multiply ledger rows, however many there are.
     """
-    lines = paid_ledger_lines(transact, vendor, cutoff)
-    out = totals_with_lists(
-        lines, ["check_no", "ck_date", "vend_no", "ven_name", "yr"], "trans_amt", "CheckAmt",
+    totals = totals_with_lists(
+        paid_after(transact, cutoff), ["check_no", "ck_date", "vend_no", "yr"], "trans_amt", "amt",
         ["vend_no", "check_no"],
         {"InvoiceNum": ListSpec("invoice", F.col("enc_no").isNotNull()),
          "PONum": ListSpec("enc_no")})
-    return out.select(F.col("check_no").alias("CheckNum"), "CheckAmt",
+    out = totals.join(vendor_copies(vendor), "vend_no")
+    return out.select(F.col("check_no").alias("CheckNum"),
+                      (F.col("amt") * F.col("copies")).cast("decimal(28,2)").alias("CheckAmt"),
                       F.col("ck_date").alias("CheckDate"), F.col("vend_no").alias("VendorNumber"),
                       F.col("ven_name").alias("VendorName"), F.col("yr").alias("FY"),
                       "InvoiceNum", "PONum")
@@ -122,16 +138,18 @@ def invoices(transact: DataFrame, vendor: DataFrame,
 
     The check list gathers the distinct checks of paid lines with the same
     vendor, order and invoice in any year; it is NULL when the order or the
-    invoice is NULL, since a NULL matches nothing.
+    invoice is NULL, since a NULL matches nothing.  As in the check view, the
+    ledger is summed before it meets the vendor row counts.
     """
-    lines = paid_ledger_lines(transact, vendor, cutoff)
-    out = totals_with_lists(
-        lines, ["invoice", "vend_no", "ven_name", "yr", "enc_no"], "trans_amt", "CheckAmt",
+    totals = totals_with_lists(
+        paid_after(transact, cutoff), ["invoice", "vend_no", "yr", "enc_no"], "trans_amt", "amt",
         ["vend_no", "enc_no", "invoice"],
         {"CheckNum": ListSpec("check_no",
                               F.col("enc_no").isNotNull() & F.col("invoice").isNotNull())})
+    out = totals.join(vendor_copies(vendor), "vend_no")
     return out.select(F.col("invoice").alias("InvoiceNumber"), F.col("vend_no").alias("VendorNumber"),
-                      "CheckNum", F.col("ven_name").alias("VendorName"), "CheckAmt",
+                      "CheckNum", F.col("ven_name").alias("VendorName"),
+                      (F.col("amt") * F.col("copies")).cast("decimal(28,2)").alias("CheckAmt"),
                       F.col("yr").alias("FY"), F.col("enc_no").alias("PONum"))
 
 
@@ -615,21 +633,27 @@ def ap_invoice_reconcile(transact: DataFrame, vendor: DataFrame,
                          cutoff: dt.datetime = CHECK_CUTOFF) -> DataFrame:
     """Per vendor, the check view's and the invoice view's paid totals side by side.
 
-    Both totals are computed at the views' own grains (without their lists,
-    which do not affect amounts) and summed per vendor.
+    Lines are summed once at the grain both views refine (check, date,
+    vendor, year, invoice, order); the two views' totals are rolled up from
+    that shared aggregate, so the ledger is scanned once.  Each vendor's
+    figures are multiplied by its number of vendor rows, as the views'
+    joins do.
     """
-    lines = paid_ledger_lines(transact, vendor, cutoff)
-    counts = lines.groupBy("vend_no").agg(F.count(F.lit(1)).alias("lines"))
-    by_check = (lines.groupBy("check_no", "ck_date", "vend_no", "ven_name", "yr")
-                .agg(F.sum("trans_amt").alias("amt"))
+    base = (paid_after(transact, cutoff)
+            .groupBy("check_no", "ck_date", "vend_no", "yr", "invoice", "enc_no")
+            .agg(F.sum("trans_amt").alias("amt"), F.count(F.lit(1)).alias("n")))
+    counts = base.groupBy("vend_no").agg(F.sum("n").alias("n"))
+    by_check = (base.groupBy("check_no", "ck_date", "vend_no", "yr").agg(F.sum("amt").alias("amt"))
                 .groupBy("vend_no").agg(F.sum("amt").alias("check_total")))
-    by_invoice = (lines.groupBy("invoice", "vend_no", "ven_name", "yr", "enc_no")
-                  .agg(F.sum("trans_amt").alias("amt"))
+    by_invoice = (base.groupBy("invoice", "vend_no", "yr", "enc_no").agg(F.sum("amt").alias("amt"))
                   .groupBy("vend_no").agg(F.sum("amt").alias("invoice_total")))
-    return (counts.join(by_check, "vend_no").join(by_invoice, "vend_no")
-            .select("vend_no", "lines", F.col("check_total").cast("decimal(38,2)").alias("check_total"),
-                    F.col("invoice_total").cast("decimal(38,2)").alias("invoice_total"),
-                    (F.col("check_total") - F.col("invoice_total")).cast("decimal(38,2)")
+    rows = vendor.groupBy("vend_no").agg(F.count(F.lit(1)).alias("vendor_rows"))
+    k = F.col("vendor_rows")
+    return (counts.join(by_check, "vend_no").join(by_invoice, "vend_no").join(rows, "vend_no")
+            .select("vend_no", (F.col("n") * k).alias("lines"),
+                    (F.col("check_total") * k).cast("decimal(38,2)").alias("check_total"),
+                    (F.col("invoice_total") * k).cast("decimal(38,2)").alias("invoice_total"),
+                    ((F.col("check_total") - F.col("invoice_total")) * k).cast("decimal(38,2)")
                     .alias("difference")))
 
 
