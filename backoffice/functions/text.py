@@ -102,3 +102,13 @@ def sorted_list_text(items: Column, escape: bool = True) -> Column:
     if escape:
         joined = escape_entities(joined)
     return F.when(F.size(items) > 0, joined)
+
+
+def clean_address(addr1: str = "addr1", addr2: str = "addr2", city: str = "city",
+                  state: str = "state_id", zip_code: str = "zip") -> list[Column]:
+    """The feed's address fields: commas dropped from street 1, city and state, all trimmed,
+    street 2 defaulted to '' (its commas kept), and five ZIP characters."""
+    return [without_commas(addr1).alias("street1"),
+            F.trim(F.coalesce(col(addr2), F.lit(""))).alias("street2"),
+            without_commas(city).alias("city"), without_commas(state).alias("state"),
+            F.substring(col(zip_code), 1, 5).alias("zip")]

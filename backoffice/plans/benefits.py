@@ -23,7 +23,7 @@ from backoffice.functions.rules import (
     job_class, retired_flag, term_reason,
 )
 from backoffice.functions.text import (
-    quote_field, quote_literal, ssn_digits, trim_spaces, without_commas,
+    clean_address, quote_field, quote_literal, ssn_digits, trim_spaces,
 )
 from backoffice.plans.common import one_per_key
 from backoffice.sources.tables import Sources
@@ -447,10 +447,7 @@ def feed_demographics(employee: DataFrame) -> DataFrame:
         ssn_digits("ssn").alias("ssn"),
         trim_spaces("l_name").alias("l_name"), trim_spaces("f_name").alias("f_name"),
         F.coalesce(trim_spaces("m_name"), F.lit("")).alias("m_name"),
-        without_commas("addr1").alias("street1"),
-        trim_spaces(F.coalesce(F.col("addr2"), F.lit(""))).alias("street2"),
-        without_commas("city").alias("city"), without_commas("state_id").alias("state"),
-        F.substring("zip", 1, 5).alias("zip"),
+        *clean_address(),
         ymd("birthdate").alias("birthdate"), ymd("hire_date").alias("hire_date"))
 
 

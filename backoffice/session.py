@@ -27,7 +27,9 @@ def build_session(master: str | None = None, app_name: str = "backoffice",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.parquet.inferTimestampNTZ.enabled", "true"))
+               .config("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
+               # collect_set partial aggregates stay hash-based for many groups per task
+               .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "100000"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

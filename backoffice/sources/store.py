@@ -92,3 +92,9 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
         else:
             spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
     return paths
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a product under a name for SQL users (a session view, computed on read)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

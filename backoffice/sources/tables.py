@@ -115,12 +115,37 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return conform(read_raw(spark, base, name))
 
 
+def read_source(spark: SparkSession, name: str, spec) -> DataFrame:
+    """Read one source table from where ``spec`` says, checked against its fixed schema.
+
+    ``spec`` is a folder holding ``<name>.parquet``; a ready DataFrame; or a
+    dict: ``{"table": "catalog.schema.table"}`` for a catalog table, or
+    ``{"format": "jdbc", "options": {...}}`` (any reader format with its
+    options, and an optional ``"path"``) for a table in another system.  For
+    JDBC, pass ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+    ``numPartitions`` in the options so the read is split across tasks;
+    filters and column selections are pushed to the remote database.
+    """
+    if isinstance(spec, DataFrame):
+        df = spec
+    elif isinstance(spec, dict) and "table" in spec:
+        df = spark.table(spec["table"])
+    elif isinstance(spec, dict):
+        reader = spark.read.format(spec.get("format", "parquet")).options(**spec.get("options", {}))
+        df = reader.load(spec["path"]) if "path" in spec else reader.load()
+    else:
+        return read_raw(spark, spec, name)
+    check_schema(name, df.schema)
+    return df.select(*schema_of(name).fieldNames())
+
+
 @dataclass
 class Sources:
-    """Lazily loaded, conformed source tables under one folder.
+    """Lazily loaded, conformed source tables.
 
-    ``overrides`` maps a table name to another folder (or a ready DataFrame),
-    so tables that live in different systems can be combined in one job.
+    Tables are read from ``base`` unless ``overrides`` names another place for
+    them (see :func:`read_source`), so tables that live in different systems -
+    a catalog, another folder, a remote database - combine in one job.
     """
 
     spark: SparkSession
@@ -128,22 +153,16 @@ class Sources:
     overrides: dict = field(default_factory=dict)
     _cache: dict = field(default_factory=dict)
 
+    def raw(self, name: str) -> DataFrame:
+        """The table as stored, values untouched."""
+        return read_source(self.spark, name, self.overrides.get(name, self.base))
+
     def table(self, name: str) -> DataFrame:
+        """The table with every text column right-trimmed."""
         if name not in self._cache:
-            where = self.overrides.get(name, self.base)
-            if isinstance(where, DataFrame):
-                check_schema(name, where.schema)
-                self._cache[name] = conform(where.select(*schema_of(name).fieldNames()))
-            else:
-                self._cache[name] = read_table(self.spark, where, name)
+            self._cache[name] = conform(self.raw(name))
         return self._cache[name]
 
-    def raw(self, name: str) -> DataFrame:
-        where = self.overrides.get(name, self.base)
-        if isinstance(where, DataFrame):
-            return where
-        return read_raw(self.spark, where, name)
-
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)
