@@ -633,27 +633,25 @@ def ap_invoice_reconcile(transact: DataFrame, vendor: DataFrame,
                          cutoff: dt.datetime = CHECK_CUTOFF) -> DataFrame:
     """Per vendor, the check view's and the invoice view's paid totals side by side.
 
-    Lines are summed once at the grain both views refine (check, date,
-    vendor, year, invoice, order); the two views' totals are rolled up from
-    that shared aggregate, so the ledger is scanned once.  Each vendor's
-    figures are multiplied by its number of vendor rows, as the views'
-    joins do.
+    The totals are summed from the two views themselves, so the comparison
+    checks the views' own grouping; their list columns are not read, and
+    Catalyst prunes the list computations away.  ``lines`` counts the paid
+    (line, vendor row) pairs both views are built from.
     """
-    base = (paid_after(transact, cutoff)
-            .groupBy("check_no", "ck_date", "vend_no", "yr", "invoice", "enc_no")
-            .agg(F.sum("trans_amt").alias("amt"), F.count(F.lit(1)).alias("n")))
-    counts = base.groupBy("vend_no").agg(F.sum("n").alias("n"))
-    by_check = (base.groupBy("check_no", "ck_date", "vend_no", "yr").agg(F.sum("amt").alias("amt"))
-                .groupBy("vend_no").agg(F.sum("amt").alias("check_total")))
-    by_invoice = (base.groupBy("invoice", "vend_no", "yr", "enc_no").agg(F.sum("amt").alias("amt"))
-                  .groupBy("vend_no").agg(F.sum("amt").alias("invoice_total")))
+    checks = (ap_checks(transact, vendor, cutoff)
+              .groupBy(F.col("VendorNumber").alias("vend_no"))
+              .agg(F.sum("CheckAmt").alias("check_total")))
+    invoiced = (invoices(transact, vendor, cutoff)
+                .groupBy(F.col("VendorNumber").alias("vend_no"))
+                .agg(F.sum("CheckAmt").alias("invoice_total")))
     rows = vendor.groupBy("vend_no").agg(F.count(F.lit(1)).alias("vendor_rows"))
-    k = F.col("vendor_rows")
-    return (counts.join(by_check, "vend_no").join(by_invoice, "vend_no").join(rows, "vend_no")
-            .select("vend_no", (F.col("n") * k).alias("lines"),
-                    (F.col("check_total") * k).cast("decimal(38,2)").alias("check_total"),
-                    (F.col("invoice_total") * k).cast("decimal(38,2)").alias("invoice_total"),
-                    ((F.col("check_total") - F.col("invoice_total")) * k).cast("decimal(38,2)")
+    lines = (paid_after(transact, cutoff).groupBy("vend_no").agg(F.count(F.lit(1)).alias("n"))
+             .join(rows, "vend_no")
+             .select("vend_no", (F.col("n") * F.col("vendor_rows")).alias("lines")))
+    return (lines.join(checks, "vend_no").join(invoiced, "vend_no")
+            .select("vend_no", "lines", F.col("check_total").cast("decimal(38,2)").alias("check_total"),
+                    F.col("invoice_total").cast("decimal(38,2)").alias("invoice_total"),
+                    (F.col("check_total") - F.col("invoice_total")).cast("decimal(38,2)")
                     .alias("difference")))
 
 
