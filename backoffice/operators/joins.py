@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is broadcast to every task.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``lookup`` for broadcast only when a count shows it has at most ``max_rows`` rows.
+
+    A larger lookup is returned unmarked, so Spark plans a shuffled join and
+    adaptive execution may still broadcast it if its runtime size allows.
+    The count reads at most ``max_rows + 1`` rows.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup

@@ -20,6 +20,7 @@ from backoffice.functions.text import (
 )
 from backoffice.operators.dedupe import latest_per_key
 from backoffice.operators.graph import connected_components
+from backoffice.operators.joins import broadcast_if_small
 from backoffice.plans.common import one_per_key
 from backoffice.sources.tables import Sources
 
@@ -40,7 +41,7 @@ def _employee_candidates(employee: DataFrame, person: DataFrame, payrate: DataFr
     emp = one_per_key(employee)
     per = one_per_key(person).select("empl_no", "term_date")
     rates = payrate.select("empl_no", "classify").distinct()
-    titles = F.broadcast(clstable.select(F.col("class_cd").alias("classify"), "title"))
+    titles = broadcast_if_small(clstable.select(F.col("class_cd").alias("classify"), "title"))
     joined = (emp.join(per, "empl_no")
               .join(rates, "empl_no", "left")
               .join(titles, "classify", "left"))

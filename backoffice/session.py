@@ -9,8 +9,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for runs over very large tables.  Shuffle partitions start high and
+# adaptive execution coalesces them to about the advisory size; skewed join
+# partitions are split; the state of streaming aggregations lives in RocksDB.
+LARGE_RUN_SETTINGS: dict[str, str] = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "backoffice",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, large: bool = False) -> SparkSession:
     """Return a session tuned for these jobs.
 
     Adaptive execution stays on so that join strategies, skewed partitions and
@@ -30,6 +45,9 @@ def build_session(master: str | None = None, app_name: str = "backoffice",
                .config("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
                # collect_set partial aggregates stay hash-based for many groups per task
                .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "100000"))
+    if large:
+        for key, value in LARGE_RUN_SETTINGS.items():
+            builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
