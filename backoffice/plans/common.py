@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backoffice.functions.dates import ntz
 
 # Paid-check cutoff of the check and invoice views: checks dated after this instant.
 CHECK_CUTOFF = dt.datetime(2015, 12, 31, 0, 0, 0)
@@ -34,10 +33,6 @@ def is_unpaid(check_no: Column | str = "check_no") -> Column:
     return c.isNull() | ~(c > F.lit("0"))
 
 
-def after(c: str, instant: dt.datetime) -> Column:
-    return F.col(c) > ntz(instant)
-
-
 def one_per_key(df: DataFrame, key: str = "empl_no") -> DataFrame:
     """One row per key for tables whose rows with an equal key are copies."""
     return df.dropDuplicates([key])

@@ -682,3 +682,58 @@ def approx_top_vendors(transact: DataFrame, k: int = 20) -> DataFrame:
 
 def run_approx_top_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_top_vendors(Sources(spark, source_dir).transact)
+
+
+# --------------------------------------------------------------------------- payment controls
+def checks_shared_by_vendors(transact: DataFrame) -> DataFrame:
+    """Check numbers that pay more than one vendor, a disbursement control exception.
+
+    A check number should identify one payment to one payee; a number on the
+    paid lines of two vendors points at a keying error or a reissued check.
+    Pairs are reduced to distinct (check, vendor) map-side before the list is built.
+    """
+    pairs = (transact.where(is_paid())
+             .groupBy("check_no", "vend_no")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("trans_amt").alias("amt")))
+    return (pairs.groupBy("check_no")
+            .agg(F.count(F.lit(1)).alias("vendors"), F.collect_list("vend_no").alias("vl"),
+                 F.sum("n").alias("lines"), F.sum("amt").cast("decimal(28,2)").alias("amount"))
+            .where(F.col("vendors") >= 2)
+            .select("check_no", "vendors", sorted_list_text(F.col("vl"), escape=False).alias("vend_list"),
+                    "lines", "amount"))
+
+
+def run_checks_shared_by_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks_shared_by_vendors(Sources(spark, source_dir).transact)
+
+
+CHECKS_SHARED_BY_VENDORS_SQL = """
+WITH p AS (SELECT rtrim(check_no, ' ') AS check_no, rtrim(vend_no, ' ') AS vend_no, trans_amt
+           FROM transact WHERE rtrim(check_no, ' ') > '0')
+SELECT check_no, count(DISTINCT vend_no) AS vendors,
+       string_agg(DISTINCT vend_no, ',' ORDER BY vend_no) AS vend_list, count(*) AS lines,
+       CAST(sum(trans_amt) AS DECIMAL(28,2)) AS amount
+FROM p GROUP BY check_no HAVING count(DISTINCT vend_no) >= 2
+"""
+
+
+def vendor_payment_lag(transact: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Days from posting to payment per vendor: mean, approximate median and 90th percentile.
+
+    Lines paid before they were posted are counted apart; they usually mean
+    a back-dated check or a late posting.  The percentiles come from mergeable
+    per-task summaries, so the largest vendor is never gathered in one place.
+    """
+    lag = F.datediff(F.to_date("ck_date"), F.to_date("trans_date"))
+    paid = (transact.where(is_paid() & F.col("ck_date").isNotNull() & F.col("trans_date").isNotNull())
+            .select("vend_no", lag.alias("lag")))
+    q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
+    return (paid.groupBy("vend_no")
+            .agg(F.count(F.lit(1)).alias("lines"), F.avg("lag").alias("avg_days"), q.alias("q"),
+                 F.count_if(F.col("lag") < 0).alias("paid_before_posting"))
+            .select("vend_no", "lines", "avg_days", F.col("q")[0].alias("p50_days"),
+                    F.col("q")[1].alias("p90_days"), "paid_before_posting"))
+
+
+def run_vendor_payment_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return vendor_payment_lag(Sources(spark, source_dir).transact)

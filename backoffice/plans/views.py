@@ -59,7 +59,3 @@ LEDGER_STORE_BY_YEAR_SQL = """
 SELECT rtrim(yr, ' ') AS yr, count(*) AS rows FROM transact GROUP BY 1
 """
 
-
-def ledger_rows_by_year(ledger: DataFrame) -> DataFrame:
-    """Expected partition sizes of the store for a ledger."""
-    return ledger.groupBy("yr").agg(F.count(F.lit(1)).alias("rows"))

@@ -33,3 +33,34 @@ CASES = [
 def test_matches_sql(spark, scale, job, sql):
     base = data_dir(scale)
     assert_same(job(spark, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_checks_shared_by_vendors(spark, scale):
+    base = data_dir(scale)
+    assert_same(p.run_checks_shared_by_vendors(spark, base), duck(base),
+                p.CHECKS_SHARED_BY_VENDORS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_payment_lag_against_exact_ranks(spark, scale):
+    base = data_dir(scale)
+    rows = duck(base).execute(
+        "SELECT rtrim(vend_no, ' '), date_diff('day', CAST(trans_date AS DATE), CAST(ck_date AS DATE)) "
+        "FROM transact WHERE rtrim(check_no, ' ') > '0' AND ck_date IS NOT NULL "
+        "AND trans_date IS NOT NULL").fetchall()
+    lags = {}
+    for v, d in rows:
+        lags.setdefault(v, []).append(d)
+    got = {r.vend_no: r for r in p.run_vendor_payment_lag(spark, base).collect()}
+    assert set(got) == set(lags)
+    for v, values in lags.items():
+        values.sort()
+        r = got[v]
+        n = len(values)
+        assert r.lines == n and r.paid_before_posting == sum(1 for x in values if x < 0)
+        assert abs(r.avg_days - sum(values) / n) < 1e-6
+        for q, est in ((0.5, r.p50_days), (0.9, r.p90_days)):
+            target = -(-q * n // 1)
+            ranks = [i + 1 for i, x in enumerate(values) if x == est]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
