@@ -3,8 +3,9 @@
 Every batch's paid lines are appended to a line store partitioned by the
 hash bucket of (vendor, check) and by batch.  The check view of a vendor check
 depends only on that check's lines (its totals and both of its lists), so the
-buckets a batch touches are recomputed from their stored lines and replace
-the same buckets of the view; the other buckets are left alone.  The batch
+vendor checks a batch touches are recomputed from their stored lines (read
+from their buckets only), and the touched buckets of the view are rewritten
+with those rows replaced; the other buckets are left alone.  The batch
 number is the view's version: a replayed batch is recognised and skipped, and
 a restart continues after the last recorded batch.
 """
@@ -63,7 +64,11 @@ class CheckViewMaintainer:
         return self.view.last_version()
 
     def apply(self, batch_id: int, ledger_rows: DataFrame) -> bool:
-        """Merge one batch of raw ledger rows.  False when the batch was applied before."""
+        """Merge one batch of raw ledger rows.  False when the batch was applied before.
+
+        Only the vendor checks the batch touches are recomputed, from their
+        stored lines; the other rows of the touched buckets are carried over.
+        """
         if self.view.has_version(batch_id):
             return False
         paid = (paid_ledger_lines(conform(ledger_rows), self.vendor, self.cutoff)
@@ -71,14 +76,22 @@ class CheckViewMaintainer:
                 .withColumn("batch", F.lit(batch_id).cast("bigint")))
         (paid.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET, "batch").parquet(self.lines_path))
-        touched = [r[0] for r in self.spark.read.schema(LINE_SCHEMA).parquet(self.lines_path)
-                   .where(F.col("batch") == batch_id).select(BUCKET).distinct().collect()]
+        stored = self.spark.read.schema(LINE_SCHEMA).parquet(self.lines_path)
+        new_keys = (stored.where(F.col("batch") == batch_id)
+                    .select("vend_no", "check_no", BUCKET).distinct())
+        touched = [r[0] for r in new_keys.select(BUCKET).distinct().collect()]
         if not touched:
             self.view._commit(batch_id, [])
             return True
-        lines = (self.spark.read.schema(LINE_SCHEMA).parquet(self.lines_path)
-                 .where(F.col(BUCKET).isin(touched) & (F.col("batch") <= batch_id)))
-        return self.view.replace_buckets(check_view_from_lines(lines), touched, batch_id)
+        keys = new_keys.drop(BUCKET)
+        lines = (stored.where(F.col(BUCKET).isin(touched) & (F.col("batch") <= batch_id))
+                 .join(keys, ["vend_no", "check_no"], "left_semi"))
+        old = self.view.read(touched)
+        kept = old.join(keys.select(F.col("vend_no").alias("VendorNumber"),
+                                    F.col("check_no").alias("CheckNum")),
+                        ["VendorNumber", "CheckNum"], "left_anti")
+        merged = kept.unionByName(check_view_from_lines(lines))
+        return self.view.replace_buckets(merged, touched, batch_id)
 
     def apply_all(self, batches: Iterable[tuple[int, DataFrame]]) -> None:
         """Apply batches in order, skipping those already recorded."""
