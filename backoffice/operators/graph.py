@@ -4,7 +4,8 @@ Records are linked when they share a group key (an SSN, a name and birth
 date, ...).  Instead of emitting every pair inside a group - quadratic for a
 large group - each record is tied to its groups, and component labels are
 propagated through the groups: every round, a group takes the smallest label
-of its members and every member takes the smallest label of its groups.
+of its members and every member takes the smallest label of its groups, then
+the label of its label (pointer jumping, which shortens long chains quickly).
 Rounds repeat until no label changes; each round's labels are checkpointed to
 the shared folder so the lineage stays short and a lost executor recomputes
 one round only.
@@ -40,6 +41,11 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
         updated = (labels.join(offered, "n", "left")
                    .select("n", F.least("label", F.coalesce("offer", "label")).alias("label"),
                            (F.col("offer") < F.col("label")).alias("changed")))
+        # Pointer jumping: a node may take its label's label, halving long chains.
+        parents = updated.select(F.col("n").alias("label"), F.col("label").alias("grand"))
+        updated = (updated.join(parents, "label", "left")
+                   .select("n", F.least("label", F.coalesce("grand", "label")).alias("label"),
+                           (F.col("changed") | (F.col("grand") < F.col("label"))).alias("changed")))
         updated = updated.checkpoint()
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("n", "label")
