@@ -36,6 +36,8 @@ class BucketedTable:
         self.buckets = buckets
         # Rows that must be rewritten together share a bucket: hash a prefix of the key.
         self.bucket_keys = list(bucket_keys or keys)
+        # The streaming query writing into the table, when one keeps running.
+        self.query = None
 
     def bucket(self) -> Column:
         return bucket_of(self.bucket_keys, self.buckets)

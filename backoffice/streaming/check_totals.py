@@ -61,7 +61,10 @@ def pay_totals_table(spark: SparkSession, root: str, buckets: int = 64) -> Bucke
     return BucketedTable(spark, root, PAY_TOTAL_KEY, PAY_TOTAL_SCHEMA, buckets)
 
 
-def _run_upserts(totals: DataFrame, table: BucketedTable, checkpoint_dir: str) -> None:
+def _run_upserts(totals: DataFrame, table: BucketedTable, checkpoint_dir: str,
+                 every: str | None = None):
+    """Run the stream: with ``every`` (such as ``"1 minute"``) it keeps running on that interval
+    and the caller manages the returned query; without it, it processes what has landed and stops."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -69,20 +72,25 @@ def _run_upserts(totals: DataFrame, table: BucketedTable, checkpoint_dir: str) -
         finally:
             batch.unpersist()
 
-    query = (totals.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(upsert)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    writer = (totals.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(upsert))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def stream_ledger_check_totals(spark: SparkSession, landing_dir: str, vendor: DataFrame,
                                checkpoint_dir: str, table_root: str,
                                cutoff: dt.datetime = CHECK_CUTOFF, buckets: int = 64,
-                               files_per_trigger: int | None = 1) -> BucketedTable:
+                               files_per_trigger: int | None = 1,
+                               every: str | None = None) -> BucketedTable:
     """Process every ledger file that has landed, then stop; call again for later files.
 
+    With ``every`` the stream keeps running on that interval instead; the
+    running query is then ``table.query``.
+
     Paid lines after the cutoff are joined to the static vendor table and
     summed per check, date, vendor number and name, and fiscal year.
     """
@@ -96,14 +104,17 @@ def stream_ledger_check_totals(spark: SparkSession, landing_dir: str, vendor: Da
                       F.col("ck_date").alias("CheckDate"), F.col("vend_no").alias("VendorNumber"),
                       F.col("ven_name").alias("VendorName"), F.col("yr").alias("FY")))
     table = check_totals_table(spark, table_root, buckets)
-    _run_upserts(totals, table, checkpoint_dir)
+    table.query = _run_upserts(totals, table, checkpoint_dir, every)
     return table
 
 
 def stream_pay_check_totals(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                             table_root: str, code: str = REGULAR_PAY, buckets: int = 64,
-                            files_per_trigger: int | None = 1) -> BucketedTable:
-    """Running totals of one pay code per (employee, check) over pay lines as they land."""
+                            files_per_trigger: int | None = 1,
+                            every: str | None = None) -> BucketedTable:
+    """Running totals of one pay code per (employee, check) over pay lines as they land.
+
+    Runs like :func:`stream_ledger_check_totals`, including ``every``."""
     _prefer_rocksdb(spark)
     lines = read_table_stream(spark, landing_dir, "checkhi2", files_per_trigger)
     totals = (lines.where(F.col("code") == F.lit(code))
@@ -111,5 +122,5 @@ def stream_pay_check_totals(spark: SparkSession, landing_dir: str, checkpoint_di
               .agg(F.sum("amt").cast("decimal(28,2)").alias("amount"),
                    F.count(F.lit(1)).alias("lines")))
     table = pay_totals_table(spark, table_root, buckets)
-    _run_upserts(totals, table, checkpoint_dir)
+    table.query = _run_upserts(totals, table, checkpoint_dir, every)
     return table
