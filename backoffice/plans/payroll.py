@@ -149,18 +149,25 @@ def check_dates(checkhis: DataFrame) -> DataFrame:
     return checkhis.groupBy("empl_no", "check_no").agg(F.min("iss_date").alias("check_date"))
 
 
-def pay_lines(checkhi2: DataFrame, checkhis: DataFrame, code: str = REGULAR_PAY) -> DataFrame:
-    """Lines of one pay code whose check has a header, each once, with the check date."""
-    lines = checkhi2.where(F.col("code") == F.lit(code)).select("empl_no", "check_no", "amt")
-    return lines.join(check_dates(checkhis), ["empl_no", "check_no"])
+def pay_per_check(checkhi2: DataFrame, checkhis: DataFrame, code: str = REGULAR_PAY) -> DataFrame:
+    """Amount of one pay code per (employee, check) with a header, dated by its earliest issue date.
+
+    Lines are summed per check before they meet the headers, so each check
+    crosses the join once however many lines it has; the amount is NULL when
+    all its lines' amounts are.
+    """
+    per_check = (checkhi2.where(F.col("code") == F.lit(code))
+                 .groupBy("empl_no", "check_no").agg(F.sum("amt").alias("amount")))
+    return per_check.join(check_dates(checkhis), ["empl_no", "check_no"])
 
 
 def employee_pay_by_year(checkhi2: DataFrame, checkhis: DataFrame,
                          code: str = REGULAR_PAY) -> DataFrame:
     """Pay of one code and distinct checks per employee and calendar year."""
-    return (pay_lines(checkhi2, checkhis, code)
+    # One row per check, so counting rows counts distinct checks.
+    return (pay_per_check(checkhi2, checkhis, code)
             .groupBy("empl_no", F.year("check_date").alias("year"))
-            .agg(F.sum("amt").alias("gross"), F.count_distinct("check_no").alias("checks")))
+            .agg(F.sum("amount").alias("gross"), F.count(F.lit(1)).alias("checks")))
 
 
 def run_employee_pay_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,9 +193,9 @@ FROM l GROUP BY 1, 2
 def payroll_cost_by_org_unit(checkhi2: DataFrame, checkhis: DataFrame, employee: DataFrame,
                              code: str = REGULAR_PAY) -> DataFrame:
     """Pay of one code per home organisation unit and calendar year."""
-    per_employee = (pay_lines(checkhi2, checkhis, code)
+    per_employee = (pay_per_check(checkhi2, checkhis, code)
                     .groupBy("empl_no", F.year("check_date").alias("year"))
-                    .agg(F.sum("amt").alias("amt")))
+                    .agg(F.sum("amount").alias("amt")))
     units = one_per_key(employee).select("empl_no", "home_orgn")
     return (per_employee.join(units, "empl_no")
             .groupBy("home_orgn", "year")
@@ -222,10 +229,7 @@ def run_approx_distinct_payees_by_month(spark: SparkSession, source_dir: str) ->
 
 def check_amounts(checkhi2: DataFrame, checkhis: DataFrame, code: str = REGULAR_PAY) -> DataFrame:
     """Amount per check with a header (lines once each), dated by its earliest issue date."""
-    return (pay_lines(checkhi2, checkhis, code)
-            .groupBy("empl_no", "check_no", "check_date")
-            .agg(F.sum("amt").alias("amount"))
-            .where(F.col("amount").isNotNull()))
+    return pay_per_check(checkhi2, checkhis, code).where(F.col("amount").isNotNull())
 
 
 def approx_check_amount_quantiles(checkhi2: DataFrame, checkhis: DataFrame,

@@ -282,17 +282,25 @@ SELECT * FROM p WHERE NOT EXISTS (
 
 
 def po_activity_summary(purchase: DataFrame, transact: DataFrame) -> DataFrame:
-    """Per order, the lines posted on or after its earliest order date."""
+    """Per order, the lines posted on or after its earliest order date.
+
+    The ledger meets the orders in an inner join (lines on the streamed side,
+    which adaptive execution can split if one order holds very many lines)
+    and is summed per order; only then are orders without lines added back,
+    through a join that sees one row per order on each side.
+    """
     orders = _order_dates(purchase)
     lines = (transact.where(F.col("enc_no").isNotNull())
-             .select(F.col("enc_no").alias("l_po"), F.col("yr").alias("l_yr"), "trans_date",
-                     "trans_amt"))
-    cond = ((orders.po_no == lines.l_po) & (orders.yr == lines.l_yr)
-            & (lines.trans_date >= orders.po_date))
-    return (orders.join(lines, cond, "left")
-            .groupBy("po_no", "yr", "po_date")
-            .agg(F.count("l_po").alias("lines"), F.sum("trans_amt").alias("amount"),
-                 F.max("trans_date").alias("last_activity")))
+             .select(F.col("enc_no").alias("po_no"), "yr", "trans_date", "trans_amt"))
+    matched = (lines.join(orders.withColumnRenamed("po_date", "o_date"), ["po_no", "yr"])
+               .where(F.col("trans_date") >= F.col("o_date"))
+               .groupBy("po_no", "yr")
+               .agg(F.count(F.lit(1)).alias("lines"), F.sum("trans_amt").alias("amount"),
+                    F.max("trans_date").alias("last_activity")))
+    return (orders.join(matched, ["po_no", "yr"], "left")
+            .select("po_no", "yr", "po_date",
+                    F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), "amount",
+                    "last_activity"))
 
 
 def run_po_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
