@@ -48,21 +48,18 @@ def _term_ok(as_of: dt.datetime, grace_days: int) -> Column:
     return F.col("term_date").isNull() | (F.col("term_date") >= ntz(cutoff))
 
 
-def _position_matches(rates: DataFrame, posnhist: DataFrame) -> DataFrame:
-    """Keep rates (with ``term_date``) that have a spell for the class open or ended on the term date.
-
-    The test "end date is NULL or equals the term date" is split into two
-    equality semi joins against distinct spells (open spells by employee and
-    class; closed spells by employee, class and end date), so a class with
-    very many spells is reduced map-side instead of being scanned per rate.
-    A rate passing both tests appears twice; callers deduplicate.
+def placed_classes(person: DataFrame, posnhist: DataFrame) -> DataFrame:
+    """Distinct (employee, class) pairs with a spell that is open or ended on the term date.
+
+    The test depends only on the spell and the holder's termination date, so
+    it is evaluated once over the spells (deduplicated map-side, then joined
+    to one person row per employee) rather than once per pay rate.
     """
-    open_spells = (posnhist.where(F.col("enddate").isNull())
-                   .select("empl_no", "classify").distinct())
-    closed = (posnhist.where(F.col("enddate").isNotNull())
-              .select("empl_no", "classify", F.col("enddate").alias("term_date")).distinct())
-    return (rates.join(open_spells, ["empl_no", "classify"], "left_semi")
-            .unionByName(rates.join(closed, ["empl_no", "classify", "term_date"], "left_semi")))
+    spells = posnhist.select("empl_no", "classify", "enddate").distinct()
+    terms = one_per_key(person).select("empl_no", "term_date")
+    return (spells.join(terms, "empl_no")
+            .where(F.col("enddate").isNull() | (F.col("enddate") == F.col("term_date")))
+            .select("empl_no", "classify").distinct())
 
 
 def position_candidates(payrate: DataFrame, employee: DataFrame, person: DataFrame,
@@ -82,7 +79,8 @@ def position_candidates(payrate: DataFrame, employee: DataFrame, person: DataFra
                        "classify", "left_semi")
     rates = rates.join(employee.select("empl_no"), "empl_no", "left_semi")
     rates = rates.join(one_per_key(person).select("empl_no", "term_date"), "empl_no")
-    return _position_matches(rates.select(*RATE_KEY, "term_date"), posnhist)
+    return rates.select(*RATE_KEY, "term_date").join(placed_classes(person, posnhist),
+                                                     ["empl_no", "classify"], "left_semi")
 
 
 def eligible_positions(payrate: DataFrame, employee: DataFrame, person: DataFrame,
@@ -145,13 +143,8 @@ def feed_exclusion_reasons(payrate: DataFrame, employee: DataFrame, person: Data
     per = one_per_key(person).select("empl_no", "term_date").withColumn("has_person", F.lit(True))
     rates = (payrate.join(emp, "empl_no", "left").join(cls, "classify", "left")
              .join(per, "empl_no", "left"))
-    keys = rates.where(F.col("has_person")).select("empl_no", "classify", "term_date").distinct()
-    placed = (_position_matches(keys, posnhist).distinct()
-              .select(F.col("empl_no").alias("p_empl"), F.col("classify").alias("p_class"),
-                      F.col("term_date").alias("p_term"), F.lit(True).alias("has_position")))
-    # term_date is NULL for people still employed, so it is matched NULL-safely.
-    rates = rates.join(placed, (rates.empl_no == placed.p_empl) & (rates.classify == placed.p_class)
-                       & rates.term_date.eqNullSafe(placed.p_term), "left")
+    placed = placed_classes(person, posnhist).withColumn("has_position", F.lit(True))
+    rates = rates.join(placed, ["empl_no", "classify"], "left")
     cutoff = as_of - dt.timedelta(days=grace_days)
     tests = [
         F.col("has_employee").isNotNull(),
