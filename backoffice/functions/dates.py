@@ -78,13 +78,19 @@ def parse_free_date(c: Column | str) -> Column:
     return F.when(year.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def service_date_text(c: Column | str) -> Column:
+def service_date_text(c: Column | str, on_error: str = "null") -> Column:
     """The feed's value for a free-text date.
 
     ``19000101`` for empty or all-space text (a blank date reads as the base
-    date), the empty string for NULL, ``yyyyMMdd`` for a date, NULL otherwise.
+    date), the empty string for NULL, ``yyyyMMdd`` for a date.  Text that is
+    not a date gives NULL, or stops the query with ``on_error="raise"``.
     """
     c = F.col(c) if isinstance(c, str) else c
+    parsed = ymd(parse_free_date(c))
+    if on_error == "raise":
+        parsed = F.coalesce(parsed, F.raise_error(F.concat(F.lit("not a date: "), c)).cast("string"))
+    elif on_error != "null":
+        raise ValueError("on_error must be 'null' or 'raise'")
     return (F.when(c.isNull(), F.lit(""))
             .when(F.trim(c) == "", F.lit("19000101"))
-            .otherwise(ymd(parse_free_date(c))))
+            .otherwise(parsed))

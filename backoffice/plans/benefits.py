@@ -195,9 +195,18 @@ FROM staged GROUP BY empl_no, classify, fte, annl_sal, no_pays
 
 # --------------------------------------------------------------------------- header and control
 def benefits_header(eligible: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
-                    client_id: str = DEFAULT_CLIENT_ID) -> DataFrame:
-    """The feed's single control record; a global aggregate, so one row even when empty."""
-    counted = eligible.agg(F.count_distinct("empl_no").alias("n"))
+                    client_id: str = DEFAULT_CLIENT_ID,
+                    records: DataFrame | None = None) -> DataFrame:
+    """The feed's single control record; a global aggregate, so one row even when empty.
+
+    The record count is the number of distinct eligible employees, which can
+    be lower than the number of detail records (one per salary); pass the
+    detail as ``records`` to count its rows instead.
+    """
+    if records is not None:
+        counted = records.agg(F.count(F.lit(1)).alias("n"))
+    else:
+        counted = eligible.agg(F.count_distinct("empl_no").alias("n"))
     return counted.select(
         quote_literal(client_id).alias("client_id"),
         ntz(as_of).alias("creation_date"),

@@ -260,3 +260,22 @@ def test_requestor_view(spark):
         ("PO1", "K1", "u1"), ("PO1", "K2", "u1"), ("PO2", "K1", "u9")]
     quiet = {r.po_no for r in purchasing.po_without_activity(orders, ledger).collect()}
     assert quiet == {"PO3", "PO4"}
+
+
+def test_header_can_count_detail_records(spark):
+    second = BASE["payrate"][:4] + (D("60000.00"), D("26.0"))
+    src = feed_sources(spark, extra={"payrate": [second]})
+    elig = benefits.eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable)
+    detail = feed.benefits_detail(elig, src.employee, src.person, src.clstable, src.empuser)
+    assert benefits.benefits_header(elig).first().record_count == '"1"'
+    assert benefits.benefits_header(elig, records=detail).first().record_count == '"2"'
+
+
+def test_strict_service_dates_stop_on_text_that_is_not_a_date(spark):
+    from backoffice.functions.dates import service_date_text
+    ok = spark.createDataFrame([("7/1/2012",), ("",), (None,)], "t string")
+    assert [r[0] for r in ok.select(service_date_text("t", on_error="raise")).collect()] == [
+        "20120701", "19000101", ""]
+    bad = spark.createDataFrame([("soon",)], "t string")
+    with pytest.raises(Exception, match="not a date"):
+        bad.select(service_date_text("t", on_error="raise")).collect()
