@@ -230,6 +230,28 @@ def po_requestors(purchase: DataFrame, transact: DataFrame,
     return out.orderBy(F.asc_nulls_first("dept_number")) if sort else out
 
 
+def requestor_contacts(requestors: DataFrame, users: DataFrame,
+                       role_users: DataFrame | None = None, roles: DataFrame | None = None,
+                       require_role: str | None = None) -> DataFrame:
+    """Add the requestor's e-mail and names from a user directory.
+
+    ``users`` has ``uid, email, lname, fname``; ``requestor`` becomes the
+    matched user id, so it is NULL for a login the directory does not know.
+    With ``require_role`` (text contained in a role description), only orders
+    whose requestor holds such a role are kept; ``role_users`` has
+    ``spiuser, role_id`` and ``roles`` has ``role_id, role_descript``.
+    """
+    directory = users.select(F.col("uid"), "email", "lname", "fname").distinct()
+    out = requestors.join(directory, requestors.requestor == directory.uid, "left")
+    if require_role is not None:
+        holders = (role_users.join(roles.where(F.col("role_descript").contains(require_role)),
+                                   "role_id")
+                   .select(F.col("spiuser").alias("uid")).distinct())
+        out = out.join(holders, "uid", "left_semi")
+    return out.select("vend_no", "po_no", "dept_number", "po_date", "email",
+                      F.col("uid").alias("requestor"), "lname", "fname", "key_orgn")
+
+
 def run_po_requestors(spark: SparkSession, source_dir: str,
                       purchase_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
     """Orders and ledger may live in separately configured sources."""

@@ -279,3 +279,23 @@ def test_strict_service_dates_stop_on_text_that_is_not_a_date(spark):
     bad = spark.createDataFrame([("soon",)], "t string")
     with pytest.raises(Exception, match="not a date"):
         bad.select(service_date_text("t", on_error="raise")).collect()
+
+
+def test_requestor_contacts_and_role_filter(spark):
+    # Made-up users and roles: u1 is a buyer only, u9 is unknown.
+    orders = frame(spark, "purchase", [("PO1", "20", "V1", "01", T(2019, 10, 1), "u1"),
+                                       ("PO2", "20", "V1", "02", T(2019, 11, 1), "u9")])
+    ledger = frame(spark, "transact", [
+        ("V1", None, None, "20", None, "PO1", None, T(2019, 10, 5), "K1"),
+        ("V1", None, None, "20", None, "PO2", None, T(2019, 11, 2), "K1")])
+    users = spark.createDataFrame([("u1", "u1@example.com", "Lee", "Ann")],
+                                  "uid string, email string, lname string, fname string")
+    role_users = spark.createDataFrame([("u1", 2)], "spiuser string, role_id int")
+    roles = spark.createDataFrame([(1, "PO RECEIVERS"), (2, "BUYERS")], "role_id int, role_descript string")
+    base = purchasing.po_requestors(orders, ledger, sort=False)
+    got = {r.po_no: (r.requestor, r.email) for r in purchasing.requestor_contacts(base, users).collect()}
+    assert got == {"PO1": ("u1", "u1@example.com"), "PO2": (None, None)}
+    buyers = purchasing.requestor_contacts(base, users, role_users, roles, require_role="BUY")
+    assert [r.po_no for r in buyers.collect()] == ["PO1"]
+    receivers = purchasing.requestor_contacts(base, users, role_users, roles, require_role="RECEIVE")
+    assert receivers.count() == 0
