@@ -34,6 +34,21 @@ def _department(home_orgn: str, dept_names: Mapping[int, str] | None) -> Column:
     return department_label(home_orgn)
 
 
+def with_department(df: DataFrame, dept_names) -> DataFrame:
+    """Add ``department`` from a code-to-name map, or from a lookup table ``(code, desc_x)``.
+
+    A table is joined (broadcast when a row count shows it is small); a code
+    listed twice in it gives two rows, as a lookup join does.
+    """
+    if isinstance(dept_names, DataFrame):
+        lookup = broadcast_if_small(dept_names.select(F.col("code").alias("_dept_code"),
+                                                      F.col("desc_x").alias("_dept_desc")))
+        joined = df.join(lookup, df.home_orgn == lookup._dept_code, "left")
+        return (joined.withColumn("department", department_label("home_orgn", F.col("_dept_desc")))
+                .drop("_dept_code", "_dept_desc"))
+    return df.withColumn("department", _department("home_orgn", dept_names))
+
+
 def _employee_candidates(employee: DataFrame, person: DataFrame, payrate: DataFrame,
                          clstable: DataFrame, dept_names: Mapping[int, str] | None,
                          name_form) -> DataFrame:
@@ -42,17 +57,16 @@ def _employee_candidates(employee: DataFrame, person: DataFrame, payrate: DataFr
     per = one_per_key(person).select("empl_no", "term_date")
     rates = payrate.select("empl_no", "classify").distinct()
     titles = broadcast_if_small(clstable.select(F.col("class_cd").alias("classify"), "title"))
-    joined = (emp.join(per, "empl_no")
-              .join(rates, "empl_no", "left")
-              .join(titles, "classify", "left"))
+    joined = with_department(emp.join(per, "empl_no")
+                             .join(rates, "empl_no", "left")
+                             .join(titles, "classify", "left"), dept_names)
     return joined.select(
         F.col("empl_no").cast("string").alias("EmployeeID"),
         F.col("f_name").alias("EmployeeFirstName"), F.col("l_name").alias("EmployeeLastName"),
         F.col("prev_lname").alias("FormerName"),
         name_form().alias("FullName"),
         F.col("ssn").alias("EmployeeSSN"), F.col("hire_date").alias("HireDate"), "term_date",
-        _department("home_orgn", dept_names).alias("department"), "title",
-        F.col("empl_no").alias("_empl_no"))
+        "department", "title", F.col("empl_no").alias("_empl_no"))
 
 
 def employee_detail_latest(employee: DataFrame, person: DataFrame, payrate: DataFrame,
@@ -178,11 +192,10 @@ WHERE c.number IS NOT NULL
 def employee_name_forms(employee: DataFrame,
                         dept_names: Mapping[int, str] | None = None) -> DataFrame:
     """The three name keys and the department label of each employee."""
-    emp = one_per_key(employee)
+    emp = with_department(one_per_key(employee), dept_names)
     return emp.select("empl_no", full_name("f_name", "l_name", "empl_no").alias("full_name"),
                       identity_name("f_name", "l_name").alias("identity_name"),
-                      compact_name("f_name", "l_name").alias("compact_name"),
-                      _department("home_orgn", dept_names).alias("department"))
+                      compact_name("f_name", "l_name").alias("compact_name"), "department")
 
 
 def run_employee_name_forms(spark: SparkSession, source_dir: str) -> DataFrame:

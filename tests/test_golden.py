@@ -299,3 +299,14 @@ def test_requestor_contacts_and_role_filter(spark):
     assert [r.po_no for r in buyers.collect()] == ["PO1"]
     receivers = purchasing.requestor_contacts(base, users, role_users, roles, require_role="RECEIVE")
     assert receivers.count() == 0
+
+
+def test_department_from_a_lookup_table(spark):
+    # Made-up department lookup.
+    dept = spark.createDataFrame([(110, "Admin "), (628, "Care")], "code int, desc_x string")
+    src = feed_sources(spark, extra={"employee": [(3,) + BASE["employee"][1:14] + (None,)]})
+    got = {r.empl_no: r.department for r in people.employee_name_forms(src.employee, dept).collect()}
+    assert got == {1: "110-Admin", 3: "-"}
+    as_map = {r.empl_no: r.department
+              for r in people.employee_name_forms(src.employee, {110: "Admin"}).collect()}
+    assert as_map == got
