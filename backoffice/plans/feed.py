@@ -144,8 +144,7 @@ def run_benefits_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def benefits_feed(src: Sources, out_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                   client_id: str = DEFAULT_CLIENT_ID,
-                  valid_calendars: Iterable[str] = VALID_CALENDARS,
-                  single_file: bool = False) -> dict:
+                  valid_calendars: Iterable[str] = VALID_CALENDARS) -> dict:
     """Run the whole feed: eligible positions, header, detail, written as one feed.
 
     The eligible positions are computed once and checkpointed to the shared
@@ -155,7 +154,7 @@ def benefits_feed(src: Sources, out_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
                               as_of, valid_calendars).checkpoint()
     header = benefits_header(elig, as_of, client_id)
     detail = benefits_detail(elig, src.employee, src.person, src.clstable, src.empuser)
-    return write_feed(header, detail, out_dir, single_file=single_file)
+    return write_feed(header, detail, out_dir)
 
 
 def run_benefits_feed_export(spark: SparkSession, source_dir: str,

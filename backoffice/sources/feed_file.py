@@ -2,9 +2,9 @@
 
 Values arrive already quoted, so the CSV writer (which would quote and escape
 again) is not used: each record is rendered as one comma-joined line with
-NULL fields left empty, and written as text.  The detail part is written in
-parallel; ``single_file=True`` adds a final one-task stage that orders the
-header first.
+NULL fields left empty, and written as text.  The header record goes to its
+own folder and the detail records are written in parallel parts; the
+receiving side reads the header folder first, then the detail parts.
 """
 
 from __future__ import annotations
@@ -29,19 +29,11 @@ def render_line(df: DataFrame) -> Column:
     return F.concat_ws(",", *parts)
 
 
-def write_feed(header: DataFrame, detail: DataFrame, path: str, single_file: bool = False,
-               line_sep: str = LINE_SEP) -> dict:
-    """Write the feed under ``path`` and return the folders written."""
+def write_feed(header: DataFrame, detail: DataFrame, path: str, line_sep: str = LINE_SEP) -> dict:
+    """Write the feed under ``path`` (``header/`` and ``detail/``) and return the folders written."""
     head_lines = header.select(render_line(header).alias("value"))
     detail_lines = detail.select(render_line(detail).alias("value"))
-    if single_file:
-        target = f"{path}/feed"
-        both = (head_lines.withColumn("_part", F.lit(0))
-                .unionByName(detail_lines.withColumn("_part", F.lit(1))))
-        (both.repartition(1).sortWithinPartitions("_part").select("value")
-         .write.mode("overwrite").option("lineSep", line_sep).text(target))
-        return {"feed": target, "header": target, "detail": target}
     head_path, detail_path = f"{path}/header", f"{path}/detail"
-    head_lines.coalesce(1).write.mode("overwrite").option("lineSep", line_sep).text(head_path)
+    head_lines.write.mode("overwrite").option("lineSep", line_sep).text(head_path)
     detail_lines.write.mode("overwrite").option("lineSep", line_sep).text(detail_path)
     return {"header": head_path, "detail": detail_path}

@@ -94,30 +94,26 @@ def test_name_suffix_is_blank_unless_fixed(spark):
     assert fixed == ["Jr.", "Sr.", '""']
 
 
-@pytest.mark.parametrize("single_file", [False, True])
-def test_feed_reads_back_as_header_then_detail(spark, single_file):
-    base = data_dir("sf0.01")
-    out = tempfile.mkdtemp(prefix="feed-test-")
-    written = feed.benefits_feed(Sources(spark, base), out, single_file=single_file)
-    folder = written["feed"] if single_file else written["detail"]
-    lines = []
+def _lines(folder):
+    out = []
     for name in sorted(os.listdir(folder)):
         if name.startswith("part-"):
             with open(os.path.join(folder, name), newline="") as fh:
-                lines += fh.read().split("\r\n")
-    lines = [x for x in lines if x]
-    if single_file:
-        head, body = lines[0], lines[1:]
-    else:
-        hfolder = written["header"]
-        head = [open(os.path.join(hfolder, n), newline="").read().split("\r\n")[0]
-                for n in sorted(os.listdir(hfolder)) if n.startswith("part-")][0]
-        body = lines
-    header_fields = next(csv.reader(io.StringIO(head)))
+                out += [x for x in fh.read().split("\r\n") if x]
+    return out
+
+
+def test_feed_reads_back_as_header_then_detail(spark):
+    base = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="feed-test-")
+    written = feed.benefits_feed(Sources(spark, base), out)
+    heads = _lines(written["header"])
+    body = _lines(written["detail"])
+    assert len(heads) == 1
+    header_fields = next(csv.reader(io.StringIO(heads[0])))
     assert len(header_fields) == 10 and header_fields[3] == "FF"
     detail = b.run_benefits_eligible_positions(spark, base)
-    expected = feed.run_benefits_detail(spark, base).count()
-    assert len(body) == expected
+    assert len(body) == feed.run_benefits_detail(spark, base).count()
     members = set()
     for line in body:
         fields = next(csv.reader(io.StringIO(line)))
