@@ -26,14 +26,19 @@ LEDGER_COLUMNS = ["vend_no", "ven_name", "check_no", "ck_date", "yr", "invoice",
 
 
 # --------------------------------------------------------------------------- paid lines
+def paid_after(transact: DataFrame, cutoff: dt.datetime = CHECK_CUTOFF) -> DataFrame:
+    """Paid ledger lines dated after the cutoff, before any vendor lookup."""
+    return transact.where(is_paid() & (F.col("ck_date") > ntz(cutoff)))
+
+
 def paid_ledger_lines(transact: DataFrame, vendor: DataFrame,
                       cutoff: dt.datetime = CHECK_CUTOFF) -> DataFrame:
     """Paid ledger lines dated after the cutoff, paired with every vendor row of their number.
 
     A repeated vendor number repeats its lines, as the views do.
     """
-    paid = transact.where(is_paid() & (F.col("ck_date") > ntz(cutoff)))
-    return paid.join(vendor.select("vend_no", "ven_name"), "vend_no").select(*LEDGER_COLUMNS)
+    return (paid_after(transact, cutoff).join(vendor.select("vend_no", "ven_name"), "vend_no")
+            .select(*LEDGER_COLUMNS))
 
 
 def run_paid_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,11 +56,6 @@ WHERE rtrim(t.check_no, ' ') > '0' AND t.ck_date > TIMESTAMP '2015-12-31 00:00:0
 
 
 # --------------------------------------------------------------------------- check view
-def paid_after(transact: DataFrame, cutoff: dt.datetime = CHECK_CUTOFF) -> DataFrame:
-    """Paid ledger lines dated after the cutoff, before any vendor lookup."""
-    return transact.where(is_paid() & (F.col("ck_date") > ntz(cutoff)))
-
-
 def vendor_copies(vendor: DataFrame) -> DataFrame:
     """Rows per (vendor number, name): how many times the views repeat each line of that vendor."""
     return vendor.groupBy("vend_no", "ven_name").agg(F.count(F.lit(1)).alias("copies"))
