@@ -109,6 +109,12 @@ def load_and_validate(spark: SparkSession, source_dir: str, out_dir: str,
         counts, "table_name string, rows_read bigint, rows_kept bigint, rows_quarantined bigint")
 
 
+def conformed_sources(spark: SparkSession, out_dir: str, tables=TABLES) -> Sources:
+    """Sources that read the kept rows written by :func:`load_and_validate` under ``out_dir``."""
+    return Sources(spark, out_dir, {
+        t: {"format": "parquet", "path": f"{out_dir}/conformed/{t}/quarantined=false"} for t in tables})
+
+
 def run_source_load_validate(spark: SparkSession, source_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     from backoffice.session import new_run_id, shared_dir

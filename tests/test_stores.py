@@ -92,3 +92,14 @@ def test_top_vendors_within_error_bounds(spark, scale):
     for v, c in exact.items():
         if c > twentieth + 0.002 * n:
             assert v in got
+
+
+def test_products_run_from_the_validated_load(spark):
+    base = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="load-test-")
+    audits.load_and_validate(spark, base, out)
+    loaded = audits.conformed_sources(spark, out)
+    direct = Sources(spark, base)
+    a = purchasing.ap_checks(loaded.transact, loaded.vendor)
+    b = purchasing.ap_checks(direct.transact, direct.vendor)
+    assert _same_bag(a, b)
