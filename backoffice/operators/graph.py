@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backoffice.session import ensure_checkpoint_dir
+
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
                          group: str = "group_key", max_rounds: int = 100) -> DataFrame:
@@ -24,10 +26,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     ``nodes`` has one column ``node`` (distinct ids, comparable); ``memberships``
     has ``node`` and ``group``.  Returns ``node, component, component_size``.
     """
-    spark = nodes.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from backoffice.session import ensure_checkpoint_dir
-        ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(nodes.sparkSession)
 
     links = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
     links = links.checkpoint()

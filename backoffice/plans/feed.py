@@ -29,6 +29,7 @@ from backoffice.operators.joins import broadcast_if_small
 from backoffice.plans.common import one_per_key
 from backoffice.sources.feed_file import write_feed
 from backoffice.sources.tables import Sources
+from backoffice.session import ensure_checkpoint_dir, new_run_id, shared_dir
 
 
 
@@ -150,6 +151,7 @@ def benefits_feed(src: Sources, out_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
     The eligible positions are computed once and checkpointed to the shared
     folder, so header and detail see the same population and the same clock.
     """
+    ensure_checkpoint_dir(src.spark)
     elig = eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable,
                               as_of, valid_calendars).checkpoint()
     header = benefits_header(elig, as_of, client_id)
@@ -161,7 +163,6 @@ def run_benefits_feed_export(spark: SparkSession, source_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Write the feed to ``out_dir`` (a fresh folder under the shared folder by default)
     and return its lines as written, with the record type and line number."""
-    from backoffice.session import ensure_checkpoint_dir, new_run_id, shared_dir
     ensure_checkpoint_dir(spark)
     target = out_dir or shared_dir(spark, "feeds", "benefits", new_run_id())
     written = benefits_feed(Sources(spark, source_dir), target)
