@@ -53,23 +53,23 @@ class BucketedTable:
         except Exception:
             return None
 
-    def versions(self) -> list[int]:
+    def last_version(self) -> int:
+        """The newest recorded version, or -1 for an empty table."""
         m = self._manifest()
         if m is None:
-            return []
-        return sorted(r.version for r in m.select("version").distinct().collect())
-
-    def last_version(self) -> int:
-        v = self.versions()
-        return v[-1] if v else -1
+            return -1
+        v = m.agg(F.max("version")).first()[0]
+        return -1 if v is None else int(v)
 
     def has_version(self, version: int) -> bool:
-        return version in set(self.versions())
+        m = self._manifest()
+        return m is not None and m.where(F.col("version") == version).limit(1).count() > 0
 
     def _current(self, only: Sequence[int] | None = None) -> dict[int, int]:
         m = self._manifest()
         if m is None:
             return {}
+        m = m.where(F.col("bucket") >= 0)
         if only is not None:
             m = m.where(F.col("bucket").isin(list(only)))
         rows = m.groupBy("bucket").agg(F.max("version").alias("version")).collect()
@@ -87,7 +87,8 @@ class BucketedTable:
 
     # ------------------------------------------------------------------ writes
     def _commit(self, version: int, touched: Sequence[int]) -> None:
-        rows = [(int(b), int(version)) for b in touched]
+        # A version that touched nothing still records itself, under bucket -1.
+        rows = [(int(b), int(version)) for b in touched] or [(-1, int(version))]
         (self.spark.createDataFrame(rows, "bucket int, version bigint").coalesce(1)
          .write.mode("overwrite").json(f"{self._manifest_path()}/v={version}"))
 

@@ -103,3 +103,19 @@ def test_products_run_from_the_validated_load(spark):
     a = purchasing.ap_checks(loaded.transact, loaded.vendor)
     b = purchasing.ap_checks(direct.transact, direct.vendor)
     assert _same_bag(a, b)
+
+
+def test_bucketed_table_upserts_replays_and_empty_versions(spark):
+    from backoffice.sources.bucketed import BucketedTable
+    from backoffice.sources.tables import ddl_schema
+    root = tempfile.mkdtemp(prefix="bucketed-test-")
+    schema = ddl_schema("k string, v bigint")
+    table = BucketedTable(spark, root, ["k"], schema, buckets=4)
+    assert table.last_version() == -1 and table.read().count() == 0
+    assert table.upsert(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema), 0)
+    assert table.upsert(spark.createDataFrame([("a", 10), (None, 30)], schema), 1)
+    assert not table.upsert(spark.createDataFrame([("a", 99)], schema), 1)
+    assert table.upsert(spark.createDataFrame([], schema), 2)
+    assert table.has_version(2) and table.last_version() == 2
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(
+        [("a", 10), ("b", 2), (None, 30)], key=str)
