@@ -86,3 +86,31 @@ def test_identity_clusters_chain_through_both_links(spark):
     df = df.selectExpr("*", "CAST(b AS TIMESTAMP_NTZ) AS birthdate").drop("b")
     got = {r.empl_no: (r.cluster_id, r.cluster_size) for r in p.person_identity_clusters(df).collect()}
     assert got == {1: (1, 3), 3: (1, 3), 7: (1, 3), 9: (9, 1), 12: (12, 1)}
+
+
+def test_headcount_and_turnover_boundaries_match_brute_force(spark):
+    import datetime as dt
+    T = dt.datetime
+    # Made-up staff with hires and terminations on and around month and year boundaries.
+    staff = [(1, T(2015, 1, 1), None), (2, T(2015, 1, 31, 23, 59), T(2015, 3, 1)),
+             (3, T(2014, 6, 1), T(2015, 3, 1, 0, 0, 1)), (4, None, None),
+             (5, T(2016, 12, 31), T(2017, 1, 1)), (6, T(2022, 12, 15), T(2030, 1, 1)),
+             (7, T(2015, 5, 5), T(2015, 5, 20))]
+    emp = spark.createDataFrame([(n, h, 100) for n, h, _ in staff],
+                                "empl_no bigint, hire_date timestamp_ntz, home_orgn int")
+    per = spark.createDataFrame([(n, t) for n, _, t in staff], "empl_no bigint, term_date timestamp_ntz")
+    got = {(r.month, r.home_orgn): r.headcount for r in p.monthly_headcount(emp, per).collect()}
+    expected = {}
+    for y in range(2015, 2023):
+        for m in range(1, 13):
+            nxt = dt.datetime(y + (m == 12), 1 if m == 12 else m + 1, 1)
+            n = sum(1 for _, h, t in staff if h is not None and h < nxt and (t is None or t >= nxt))
+            if n:
+                expected[(dt.date(y, m, 1), 100)] = n
+    assert got == expected
+    turnover = {r.year: (r.start_headcount, r.terminations) for r in p.annual_turnover(emp, per).collect()}
+    for y in range(2015, 2023):
+        jan = dt.datetime(y, 1, 1)
+        start = sum(1 for _, h, t in staff if h is not None and h < jan and (t is None or t >= jan))
+        terms = sum(1 for _, _, t in staff if t is not None and t.year == y)
+        assert turnover[y] == (start, terms)
