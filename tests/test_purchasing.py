@@ -64,3 +64,27 @@ def test_payment_lag_against_exact_ranks(spark, scale):
             target = -(-q * n // 1)
             ranks = [i + 1 for i, x in enumerate(values) if x == est]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_aging_buckets_use_whole_elapsed_days(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from backoffice.functions.dates import DEFAULT_AS_OF
+    T = dt.datetime
+    as_of = DEFAULT_AS_OF
+    # Made-up open ledger lines posted around the bucket edges.
+    posts = [as_of, as_of - dt.timedelta(days=30), as_of - dt.timedelta(days=30, seconds=1),
+             as_of - dt.timedelta(days=31), as_of - dt.timedelta(days=60, hours=23),
+             as_of - dt.timedelta(days=61), T(2021, 3, 16, 15, 4), T(2021, 3, 16, 15, 5),
+             as_of + dt.timedelta(seconds=1), T(2001, 1, 1)]
+    rows = [("V1", None, None, "21", None, None, Decimal("1.00"), t, None) for t in posts]
+    ledger = spark.createDataFrame(rows, p.Sources(spark, data_dir("odd")).transact.schema)
+    got = {r.bucket: r.lines for r in p.invoice_aging(ledger, as_of).collect()}
+    expected = {}
+    for t in posts:
+        if t > as_of:
+            continue
+        age = (as_of - t) // dt.timedelta(days=1)
+        b = "0-30" if age <= 30 else "31-60" if age <= 60 else "61-90" if age <= 90 else "over_90"
+        expected[b] = expected.get(b, 0) + 1
+    assert got == expected
