@@ -310,3 +310,16 @@ def test_department_from_a_lookup_table(spark):
     as_map = {r.empl_no: r.department
               for r in people.employee_name_forms(src.employee, {110: "Admin"}).collect()}
     assert as_map == got
+
+
+def test_exclusion_reason_of_rate_copies_with_different_calendars(spark):
+    other_calendar = BASE["payrate"][:2] + ("Z",) + BASE["payrate"][3:]
+    src = feed_sources(spark, extra={"payrate": [other_calendar]})
+    rows = benefits.feed_exclusion_reasons(src.payrate, src.employee, src.person, src.posnhist,
+                                           src.clstable).collect()
+    assert [r.reason for r in rows] == ["eligible"]
+    gone = feed_sources(spark, {"payrate": {"cal_type": "Z"}, "person": {"term_date": T(2020, 1, 1)}},
+                        extra={"payrate": [BASE["payrate"][:2] + (None,) + BASE["payrate"][3:]]})
+    rows = benefits.feed_exclusion_reasons(gone.payrate, gone.employee, gone.person, gone.posnhist,
+                                           gone.clstable).collect()
+    assert [r.reason for r in rows] == ["invalid_calendar"]
