@@ -40,10 +40,10 @@ def month_start(c: Column | str) -> Column:
 
 
 # Accepted spellings of a free-text date, month first; two-digit years pivot at 50.
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
-_US_LONG = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-_US_SHORT = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
+_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
+_COMPACT = r"^(\d{4})(\d{2})(\d{2})\z"
+_US_LONG = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+_US_SHORT = r"^(\d{1,2})/(\d{1,2})/(\d{2})\z"
 TWO_DIGIT_YEAR_PIVOT = 50
 
 

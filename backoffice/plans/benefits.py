@@ -25,7 +25,6 @@ from backoffice.functions.rules import (
 from backoffice.functions.text import (
     clean_address, quote_field, quote_literal, ssn_digits, trim_spaces,
 )
-from backoffice.operators.joins import broadcast_if_small
 from backoffice.plans.common import one_per_key
 from backoffice.sources.tables import Sources
 from backoffice.session import new_run_id, shared_dir
@@ -76,7 +75,7 @@ def position_candidates(payrate: DataFrame, employee: DataFrame, person: DataFra
     """
     rates = payrate.where(F.col("cal_type").isin(list(valid_calendars))
                           & (F.col("fte") >= F.lit(min_fte).cast("decimal(5,2)")))
-    rates = rates.join(broadcast_if_small(clstable.select(F.col("class_cd").alias("classify"))),
+    rates = rates.join(clstable.select(F.col("class_cd").alias("classify")),
                        "classify", "left_semi")
     rates = rates.join(employee.select("empl_no"), "empl_no", "left_semi")
     rates = rates.join(one_per_key(person).select("empl_no", "term_date"), "empl_no")
@@ -139,8 +138,8 @@ def feed_exclusion_reasons(payrate: DataFrame, employee: DataFrame, person: Data
     eligible rows are exactly those of :func:`eligible_positions`.
     """
     emp = employee.select("empl_no").distinct().withColumn("has_employee", F.lit(True))
-    cls = broadcast_if_small(clstable.select(F.col("class_cd").alias("classify"))
-                             .distinct().withColumn("known_class", F.lit(True)))
+    cls = clstable.select(F.col("class_cd").alias("classify"))
+                             .distinct().withColumn("known_class", F.lit(True))
     per = one_per_key(person).select("empl_no", "term_date").withColumn("has_person", F.lit(True))
     rates = (payrate.join(emp, "empl_no", "left").join(cls, "classify", "left")
              .join(per, "empl_no", "left"))
@@ -338,7 +337,7 @@ SELECT {_DIVISION_CASE} AS division, count(DISTINCT empl_no) AS employees FROM x
 def eligible_salary_by_class(eligible: DataFrame, clstable: DataFrame,
                              exec_titles: Iterable[str] = EXEC_TITLES) -> DataFrame:
     """Eligible headcount and salary total per feed job class."""
-    titles = broadcast_if_small(clstable.select(F.col("class_cd").alias("classify"), "title"))
+    titles = clstable.select(F.col("class_cd").alias("classify"), "title")
     return (eligible.join(titles, "classify")
             .groupBy(job_class("title", exec_titles).alias("job_class"))
             .agg(F.count_distinct("empl_no").alias("employees"),

@@ -25,7 +25,6 @@ from backoffice.functions.text import (
 from backoffice.plans.benefits import (
     DEFAULT_CLIENT_ID, VALID_CALENDARS, benefits_header, eligible_positions,
 )
-from backoffice.operators.joins import broadcast_if_small
 from backoffice.plans.common import one_per_key
 from backoffice.sources.feed_file import write_feed
 from backoffice.sources.tables import Sources
@@ -129,7 +128,7 @@ def benefits_detail(eligible: DataFrame, employee: DataFrame, person: DataFrame,
     emp = one_per_key(employee)
     per = one_per_key(person).select("empl_no", "sex", "term_date", "term_code", "status",
                                      "part_time")
-    titles = broadcast_if_small(clstable.select(F.col("class_cd").alias("classify"), "title"))
+    titles = clstable.select(F.col("class_cd").alias("classify"), "title")
     service = empuser.where(F.col("page_no") == 4).select("empl_no", "ftext1").distinct()
     rows = (eligible.join(emp, "empl_no").join(per, "empl_no").join(titles, "classify")
             .join(service, "empl_no", "left"))

@@ -20,7 +20,6 @@ from backoffice.functions.text import (
 )
 from backoffice.operators.dedupe import latest_per_key
 from backoffice.operators.graph import connected_components
-from backoffice.operators.joins import broadcast_if_small
 from backoffice.plans.common import one_per_key
 from backoffice.sources.tables import Sources
 
@@ -41,8 +40,8 @@ def with_department(df: DataFrame, dept_names) -> DataFrame:
     listed twice in it gives two rows, as a lookup join does.
     """
     if isinstance(dept_names, DataFrame):
-        lookup = broadcast_if_small(dept_names.select(F.col("code").alias("_dept_code"),
-                                                      F.col("desc_x").alias("_dept_desc")))
+        lookup = dept_names.select(F.col("code").alias("_dept_code"),
+                                                      F.col("desc_x").alias("_dept_desc"))
         joined = df.join(lookup, df.home_orgn == lookup._dept_code, "left")
         return (joined.withColumn("department", department_label("home_orgn", F.col("_dept_desc")))
                 .drop("_dept_code", "_dept_desc"))
@@ -56,7 +55,7 @@ def _employee_candidates(employee: DataFrame, person: DataFrame, payrate: DataFr
     emp = one_per_key(employee)
     per = one_per_key(person).select("empl_no", "term_date")
     rates = payrate.select("empl_no", "classify").distinct()
-    titles = broadcast_if_small(clstable.select(F.col("class_cd").alias("classify"), "title"))
+    titles = clstable.select(F.col("class_cd").alias("classify"), "title")
     joined = with_department(emp.join(per, "empl_no")
                              .join(rates, "empl_no", "left")
                              .join(titles, "classify", "left"), dept_names)
@@ -243,8 +242,8 @@ def ssn_format_audit(employee: DataFrame) -> DataFrame:
     """Employees per SSN format: dashed, digits, empty, missing or other."""
     s = trim_spaces("ssn")
     fmt = (F.when(s.isNull(), "missing").when(s == "", "empty")
-           .when(s.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "dashed")
-           .when(s.rlike(r"^[0-9]{9}$"), "digits").otherwise("other"))
+           .when(s.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}\z"), "dashed")
+           .when(s.rlike(r"^[0-9]{9}\z"), "digits").otherwise("other"))
     return (one_per_key(employee).groupBy(fmt.alias("format"))
             .agg(F.count_distinct("empl_no").alias("employees")))
 

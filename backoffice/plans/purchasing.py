@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backoffice.functions.dates import DEFAULT_AS_OF, ntz
@@ -715,6 +715,11 @@ def run_approx_top_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- payment controls
+def has_check() -> Column:
+    """Lines paid by a real check: the views also count markers like VOID and 000 as paid."""
+    return is_paid() & F.col("check_no").rlike("[1-9]")
+
+
 def checks_shared_by_vendors(transact: DataFrame) -> DataFrame:
     """Check numbers that pay more than one vendor, a disbursement control exception.
 
@@ -722,7 +727,7 @@ def checks_shared_by_vendors(transact: DataFrame) -> DataFrame:
     paid lines of two vendors points at a keying error or a reissued check.
     Pairs are reduced to distinct (check, vendor) map-side before the list is built.
     """
-    pairs = (transact.where(is_paid())
+    pairs = (transact.where(has_check())
              .groupBy("check_no", "vend_no")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("trans_amt").alias("amt")))
     return (pairs.groupBy("check_no")
@@ -739,7 +744,7 @@ def run_checks_shared_by_vendors(spark: SparkSession, source_dir: str) -> DataFr
 
 CHECKS_SHARED_BY_VENDORS_SQL = """
 WITH p AS (SELECT rtrim(check_no, ' ') AS check_no, rtrim(vend_no, ' ') AS vend_no, trans_amt
-           FROM transact WHERE rtrim(check_no, ' ') > '0')
+           FROM transact WHERE rtrim(check_no, ' ') > '0' AND regexp_matches(check_no, '[1-9]'))
 SELECT check_no, count(DISTINCT vend_no) AS vendors,
        string_agg(DISTINCT vend_no, ',' ORDER BY vend_no) AS vend_list, count(*) AS lines,
        CAST(sum(trans_amt) AS DECIMAL(28,2)) AS amount
@@ -755,7 +760,7 @@ def vendor_payment_lag(transact: DataFrame, accuracy: int = 10000) -> DataFrame:
     per-task summaries, so the largest vendor is never gathered in one place.
     """
     lag = F.datediff(F.to_date("ck_date"), F.to_date("trans_date"))
-    paid = (transact.where(is_paid() & F.col("ck_date").isNotNull() & F.col("trans_date").isNotNull())
+    paid = (transact.where(has_check() & F.col("ck_date").isNotNull() & F.col("trans_date").isNotNull())
             .select("vend_no", lag.alias("lag")))
     q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
     return (paid.groupBy("vend_no")

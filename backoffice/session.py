@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 # adaptive execution coalesces them to about the advisory size; skewed join
 # partitions are split; the state of streaming aggregations lives in RocksDB.
 LARGE_RUN_SETTINGS: dict[str, str] = {
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "128",  # long lists must not fill the memory
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +51,9 @@ class BucketedTable:
         try:
             return (self.spark.read.schema("bucket int, version bigint")
                     .json(self._manifest_path()).where(F.col("version").isNotNull()))
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # only a missing manifest means an empty table
+                raise
             return None
 
     def last_version(self) -> int:
@@ -100,7 +103,7 @@ class BucketedTable:
         if self.has_version(version):
             return False
         data = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket())
-        (data.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+        (data.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET)
          .parquet(f"{self.root}/v={version}"))
         self._commit(version, touched)
         return True

@@ -33,20 +33,21 @@ def _year_partition(yr: str = "yr"):
 def write_ledger_store(ledger: DataFrame, path: str, years: Iterable[str | None] | None = None) -> None:
     """Write ledger rows into ``path`` partitioned by fiscal year.
 
-    With ``years`` only those years are rewritten (``None`` in the list means
-    the NULL-year partition); other partitions stay as they are.
+    Without ``years`` the whole store is replaced.  With them only those years are
+    rewritten (``None`` in the list means the NULL-year partition), also to nothing
+    if the ledger has no row of them; other partitions stay as they are.
     """
-    rows = ledger
-    if years is not None:
-        wanted = list(years)
-        named = [y for y in wanted if y is not None]
-        cond = F.col("yr").isin(named) if named else F.lit(False)
-        if None in wanted:
-            cond = cond | F.col("yr").isNull()
-        rows = rows.where(cond)
-    (rows.withColumn(YEAR_PARTITION, _year_partition())
-     .repartition(YEAR_PARTITION)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows, mode = ledger.withColumn(YEAR_PARTITION, _year_partition()), "static"
+    wanted = None if years is None else {EMPTY_YEAR if y == "" else y for y in years}
+    if wanted is not None:
+        part, mode = F.col(YEAR_PARTITION), "dynamic"
+        rows = rows.where(part.isin(list(wanted - {None})) | (part.isNull() if None in wanted else F.lit(False)))
+        found = {r[0] for r in rows.select(YEAR_PARTITION).distinct().collect()}
+        for year in wanted - found:
+            folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+            rows.drop(YEAR_PARTITION).limit(0).write.mode("overwrite").parquet(f"{path}/{YEAR_PARTITION}={folder}")
+    (rows.hint("rebalance", F.col(YEAR_PARTITION))
+     .write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(YEAR_PARTITION).parquet(path))
 
 

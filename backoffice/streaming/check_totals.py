@@ -84,7 +84,7 @@ def _run_upserts(totals: DataFrame, table: BucketedTable, checkpoint_dir: str,
 def stream_ledger_check_totals(spark: SparkSession, landing_dir: str, vendor: DataFrame,
                                checkpoint_dir: str, table_root: str,
                                cutoff: dt.datetime = CHECK_CUTOFF, buckets: int = 64,
-                               files_per_trigger: int | None = 1,
+                               files_per_trigger: int | None = None,
                                every: str | None = None) -> BucketedTable:
     """Process every ledger file that has landed, then stop; call again for later files.
 
@@ -110,7 +110,7 @@ def stream_ledger_check_totals(spark: SparkSession, landing_dir: str, vendor: Da
 
 def stream_pay_check_totals(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                             table_root: str, code: str = REGULAR_PAY, buckets: int = 64,
-                            files_per_trigger: int | None = 1,
+                            files_per_trigger: int | None = None,
                             every: str | None = None) -> BucketedTable:
     """Running totals of one pay code per (employee, check) over pay lines as they land.
 

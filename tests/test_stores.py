@@ -3,8 +3,10 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from backoffice.plans import audits, purchasing, views
+from backoffice.sources.bucketed import BucketedTable
 from backoffice.sources.store import read_ledger_store, store_partition_counts, write_ledger_store
 from backoffice.sources.tables import SchemaMismatch, Sources, read_table
 from tests.compare import assert_same, duck
@@ -119,3 +121,28 @@ def test_bucketed_table_upserts_replays_and_empty_versions(spark):
     assert table.has_version(2) and table.last_version() == 2
     assert sorted(map(tuple, table.read().collect()), key=str) == sorted(
         [("a", 10), ("b", 2), (None, 30)], key=str)
+
+
+def test_rewriting_years_to_nothing_and_the_whole_store(spark, tmp_path):
+    ledger = Sources(spark, data_dir("sf0.001")).transact
+    path = f"{tmp_path}/ledger"
+    write_ledger_store(ledger, path)
+    others = ledger.where("yr IS NULL OR yr <> '19'")
+    write_ledger_store(others, path, years=["19"])
+    assert read_ledger_store(spark, path).count() == others.count()
+    write_ledger_store(ledger.where("yr = '19'"), path)
+    assert read_ledger_store(spark, path).count() == ledger.where("yr = '19'").count()
+
+
+def test_unreadable_manifest_stops_the_upsert(spark, tmp_path, monkeypatch):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    table = BucketedTable(spark, f"{tmp_path}/t", ["k"], schema, buckets=2)
+    table.upsert(spark.createDataFrame([(1, 1), (2, 2)], schema), 0)
+
+    def fails(*args, **kwargs):
+        raise OSError("store not reachable")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(type(spark.read), "json", fails)
+        table.upsert(spark.createDataFrame([(1, 5)], schema), 1)
+    assert table.read().count() == 2
