@@ -138,8 +138,8 @@ def feed_exclusion_reasons(payrate: DataFrame, employee: DataFrame, person: Data
     eligible rows are exactly those of :func:`eligible_positions`.
     """
     emp = employee.select("empl_no").distinct().withColumn("has_employee", F.lit(True))
-    cls = clstable.select(F.col("class_cd").alias("classify"))
-                             .distinct().withColumn("known_class", F.lit(True))
+    cls = (clstable.select(F.col("class_cd").alias("classify"))
+           .distinct().withColumn("known_class", F.lit(True)))
     per = one_per_key(person).select("empl_no", "term_date").withColumn("has_person", F.lit(True))
     rates = (payrate.join(emp, "empl_no", "left").join(cls, "classify", "left")
              .join(per, "empl_no", "left"))

@@ -36,12 +36,11 @@ def _department(home_orgn: str, dept_names: Mapping[int, str] | None) -> Column:
 def with_department(df: DataFrame, dept_names) -> DataFrame:
     """Add ``department`` from a code-to-name map, or from a lookup table ``(code, desc_x)``.
 
-    A table is joined (broadcast when a row count shows it is small); a code
+    A table is joined; a code
     listed twice in it gives two rows, as a lookup join does.
     """
     if isinstance(dept_names, DataFrame):
-        lookup = dept_names.select(F.col("code").alias("_dept_code"),
-                                                      F.col("desc_x").alias("_dept_desc"))
+        lookup = dept_names.select(F.col("code").alias("_dept_code"), F.col("desc_x").alias("_dept_desc"))
         joined = df.join(lookup, df.home_orgn == lookup._dept_code, "left")
         return (joined.withColumn("department", department_label("home_orgn", F.col("_dept_desc")))
                 .drop("_dept_code", "_dept_desc"))
