@@ -29,12 +29,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backoffice.llm.row_sums import BATCH_ROWS, sum_parts
 from backoffice.session import ensure_checkpoint_dir
 
 CLASSES = 128
 FREQUENT = 63  # classes 1 to 63; the others share 64 to 127
 FEATURES = 1 << 13
-_ROWS = 4000
 
 
 def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -173,8 +173,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         schema = pa.schema([("word", pa.string()), ("batch", pa.int64()), ("rows", pa.list_(pa.int32())), ("doc_ids", pa.list_(pa.int64())),
                             ("held_out", pa.list_(pa.bool_())), ("n_tokens", pa.list_(pa.int64())), ("class_scores", pa.list_(pa.float64()))])
         for batch in batches:
-            for start in range(0, len(batch), _ROWS):
-                some = batch.slice(start, _ROWS)
+            for start in range(0, len(batch), BATCH_ROWS):
+                some = batch.slice(start, BATCH_ROWS)
                 n = len(some)
                 distinct, places, rows = split_words(some.column("text"))
                 classes = np.array([word_class(w, frequent) for w in distinct], np.int64)
@@ -224,25 +224,21 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             order = np.argsort(numbers, kind="stable")
             edges = np.flatnonzero(np.diff(numbers[order], prepend=-1))
             for part in np.split(order, edges[1:]) if len(order) else []:
-                total = held.setdefault(int(numbers[part[0]]), np.zeros((4, _ROWS)))
+                total = held.setdefault(int(numbers[part[0]]), np.zeros((4, BATCH_ROWS)))
                 for i, value in enumerate(values):
-                    total[i] += np.bincount(rows[part], value[part], _ROWS)
-                total[3] += np.bincount(rows[part], minlength=_ROWS)
+                    total[i] += np.bincount(rows[part], value[part], BATCH_ROWS)
+                total[3] += np.bincount(rows[part], minlength=BATCH_ROWS)
             if len(held) > 1000:
                 yield from flush()
         yield from flush()
 
-    back = valued.mapInArrow(summed, f"batch long, rows array<int>, n_known array<long>, base array<double>, in_class array<double>, {own_types}").repartition("batch")
-    filled = [F.coalesce(c, F.array().cast(t)).alias(c) for c, t in (x.split() for x in own_types.split(", "))]
-    x = lambda name: F.col(f"x.{name}")
+    back = valued.mapInArrow(summed, f"batch long, rows array<int>, n_known array<long>, base array<double>, in_class array<double>, {own_types}")
     end_base = log10((ends + 1) / (tokens + kinds + 1))
-    return (back.select("batch", "rows", "n_known", "base", "in_class", *filled)
-            .select("batch", F.explode(F.arrays_zip("rows", "n_known", "base", "in_class", "doc_ids", "held_out", "n_tokens", "class_scores")).alias("x"))
-            .groupBy("batch", "x.rows")
-            .agg(F.max(x("doc_ids")).alias("doc_id"), F.max(x("held_out")).alias("held_out"), F.max(x("n_tokens")).alias("n_tokens"),
-                 (F.sum(x("n_known")) + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-                 (F.sum(x("base")) + end_base).alias("base_score"), (F.sum(x("in_class")) + F.max(x("class_scores"))).alias("score"))
-            .drop("batch", "rows"))
+    own = {"doc_ids": "long", "held_out": "boolean", "n_tokens": "long", "class_scores": "double"}
+    return (sum_parts(back, own, {"n_known": "long", "base": "double", "in_class": "double"})
+            .select(F.col("doc_ids").alias("doc_id"), "held_out", "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"),
+                    F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + end_base).alias("base_score"),
+                    (F.col("in_class") + F.col("class_scores")).alias("score")))
 
 
 def run_score_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,12 +28,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backoffice.llm.row_sums import BATCH_ROWS, sum_parts
 from backoffice.llm.word_ids import tokenizer_path
 
 # White space as Unicode defines it
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PRE_TOKEN = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_ROWS = 4000  # documents counted together
 _COMMON = 64  # a pre-token in more than one of so many documents is common
 _PART = pa.schema([("term", pa.string()), ("rows", pa.list_(pa.int32())), ("times", pa.list_(pa.int32()))])
 
@@ -76,8 +76,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, max_tokens: int = 1024) -> Dat
         """Frequencies by bucket, and one part with the rows' own columns."""
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for start in range(0, len(batch), _ROWS):
-                some = batch.slice(start, _ROWS)
+            for start in range(0, len(batch), BATCH_ROWS):
+                some = batch.slice(start, BATCH_ROWS)
                 texts = some.column("text").to_pylist()
                 rows = [(bucket, number, part, None, None) for bucket, part in bucket_parts(texts, buckets, number % buckets + number // buckets)]
                 rows.append((number % buckets, number, None, some.column("doc_id").to_pylist(), [len((t or "").encode()) for t in texts]))
@@ -113,13 +113,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, max_tokens: int = 1024) -> Dat
                                                  ["batch", "rows", "n_tokens", "doc_ids", "n_bytes"])
 
     counts = (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(counted, parts_type)
-              .repartition("bucket").mapInArrow(summed, counts_type).repartition("batch"))
-    none = F.array().cast("array<long>")
-    own = [F.coalesce(c, none).alias(c) for c in ("doc_ids", "n_bytes")]
-    return (counts.select("batch", "rows", "n_tokens", *own)
-            .select("batch", F.explode(F.arrays_zip("rows", "n_tokens", "doc_ids", "n_bytes")).alias("x"))
-            .groupBy("batch", "x.rows").agg(F.max("x.doc_ids").alias("doc_id"), F.max("x.n_bytes").alias("n_bytes"), F.sum("x.n_tokens").alias("n_tokens"))
-            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > max_tokens).alias("over_limit")))
+              .repartition("bucket").mapInArrow(summed, counts_type))
+    return (sum_parts(counts, {"doc_ids": "long", "n_bytes": "long"}, {"n_tokens": "long"})
+            .select(F.col("doc_ids").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > max_tokens).alias("over_limit")))
 
 
 def run_count_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
