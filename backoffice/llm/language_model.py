@@ -10,7 +10,8 @@ gradients, scaled by the expected counts.
 
 All word counts cover the whole training part of the corpus.  Documents are scored in
 sparse batches: a batch sends each of its words once, with the rows that hold it, to
-meet the word's count, and only sums per row come back.
+meet the word's count, and only sums per row come back.  The rows travel as bytes,
+which Spark hands to Python much faster than arrays.
 
 Missing text counts as empty and has the end of the text as its only token.  Every
 input row gives a row, repeated ones too; only ``doc_id`` and ``text`` are read.
@@ -18,6 +19,7 @@ input row gives a row, repeated ones too; only ``doc_id`` and ``text`` are read.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from math import log10
 from zlib import crc32
@@ -170,8 +172,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         histories = np.arange(CLASSES**2)
         chances = np.concatenate([np.log10(class_chances(h, weights.value)) for h in np.split(histories, 64)]).astype(np.float32).ravel()
         number = TaskContext.get().partitionId() << 32
-        schema = pa.schema([("word", pa.string()), ("batch", pa.int64()), ("rows", pa.list_(pa.int32())), ("doc_ids", pa.list_(pa.int64())),
-                            ("held_out", pa.list_(pa.bool_())), ("n_tokens", pa.list_(pa.int64())), ("class_scores", pa.list_(pa.float64()))])
+        names = ["word", "batch", "rows", "own"]
         for batch in batches:
             for start in range(0, len(batch), BATCH_ROWS):
                 some = batch.slice(start, BATCH_ROWS)
@@ -179,21 +180,22 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 distinct, places, rows = split_words(some.column("text"))
                 classes = np.array([word_class(w, frequent) for w in distinct], np.int64)
                 row, triple = class_triples(places, rows, classes, n)
-                own = [some.column("doc_id").to_pylist(), some.column("held_out").to_pylist(), np.bincount(row, minlength=n), np.bincount(row, chances[triple], n)]
-                yield pa.RecordBatch.from_arrays([pa.array([f" {number}"]), pa.array([number]), pa.array([np.arange(n)], pa.list_(pa.int32())),
-                                                  *(pa.array([x], f.type) for x, f in zip(own, list(schema)[3:]))], schema=schema)
-                order = np.argsort(places, kind="stable")  # repeats stay: a row counts as often as it has the word
-                ends_at = np.concatenate([[0], np.cumsum(np.bincount(places, minlength=len(distinct)))]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends_at), pa.array(rows[order].astype(np.int32)))
-                nothing = [pa.nulls(len(distinct), f.type) for f in list(schema)[3:]]
-                yield pa.RecordBatch.from_arrays([pa.array(distinct, pa.string()), pa.array(np.full(len(distinct), number)), lists, *nothing], schema=schema)
+                own = pickle.dumps([some.column("doc_id").to_pylist(), some.column("held_out").to_pylist(),
+                                    np.bincount(row, minlength=n), np.bincount(row, chances[triple], n)])
+                yield pa.RecordBatch.from_arrays([pa.array([f" {number}"]), pa.array([number]), pa.array([b""]), pa.array([own])], names)
+                # Repeats stay: a row counts as often as it has the word.
+                held = rows[np.argsort(places, kind="stable")].astype("<i4")
+                ends_at = 4 * np.concatenate([[0], np.cumsum(np.bincount(places, minlength=len(distinct)))]).astype("<i4")
+                lists = pa.Array.from_buffers(pa.binary(), len(distinct), [None, pa.py_buffer(ends_at.astype("<i4")), pa.py_buffer(held)])
+                yield pa.RecordBatch.from_arrays([pa.array(distinct, pa.string()), pa.array(np.full(len(distinct), number)), lists,
+                                                  pa.nulls(len(distinct), pa.binary())], names)
                 number += 1
 
     own_types = "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>, class_scores array<double>"
-    sent = docs.mapInArrow(postings, f"word string, batch long, rows array<int>, {own_types}")
+    sent = docs.mapInArrow(postings, "word string, batch long, rows binary, own binary")
     known = F.coalesce("n", F.lit(0))
     valued = (sent.join(counts, "word", "left").withColumn("class", rare).join(F.broadcast(by_class), "class", "left")
-              .select("batch", "rows", "doc_ids", "held_out", "n_tokens", "class_scores", (known > 0).cast("long").alias("is_known"),
+              .select("batch", "rows", "own", (known > 0).cast("long").alias("is_known"),
                       F.log10((known + 1) / (tokens + kinds + 1)).alias("base"),
                       F.when(F.col("word").isin(list(frequent)), 0.0).otherwise(F.log10((known + 1) / F.col("class_total"))).alias("in_class")))
 
@@ -212,13 +214,15 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             held.clear()
 
         for batch in batches:
-            whole = batch.filter(batch.column("doc_ids").is_valid())
-            for x in whole.to_pylist():
-                row = [x["batch"], x["rows"], *[[0] * len(x["rows"])] * 3, x["doc_ids"], x["held_out"], x["n_tokens"], x["class_scores"]]
+            whole = batch.filter(batch.column("own").is_valid())
+            for number, own in zip(whole.column("batch").to_pylist(), whole.column("own").to_pylist()):
+                own = pickle.loads(own)
+                n = len(own[0])
+                row = [number, np.arange(n), np.zeros(n, np.int64), np.zeros(n), np.zeros(n), *own]
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
-            words = batch.filter(batch.column("doc_ids").is_null())
-            sizes_of = pc.list_value_length(words.column("rows")).to_numpy(zero_copy_only=False)
-            rows = words.column("rows").flatten().to_numpy(zero_copy_only=False)
+            words = batch.filter(batch.column("own").is_null())
+            sizes_of = pc.binary_length(words.column("rows")).to_numpy(zero_copy_only=False) // 4
+            rows = np.frombuffer(b"".join(words.column("rows").to_pylist()), "<i4")
             numbers = np.repeat(words.column("batch").to_numpy(), sizes_of)
             values = [np.repeat(words.column(c).to_numpy(), sizes_of) for c in ("is_known", "base", "in_class")]
             order = np.argsort(numbers, kind="stable")
