@@ -47,7 +47,7 @@ def test_payment_lag_against_exact_ranks(spark, scale):
     base = data_dir(scale)
     rows = duck(base).execute(
         "SELECT rtrim(vend_no, ' '), date_diff('day', CAST(trans_date AS DATE), CAST(ck_date AS DATE)) "
-        "FROM transact WHERE rtrim(check_no, ' ') > '0' AND ck_date IS NOT NULL "
+        "FROM transact WHERE regexp_matches(check_no, '[1-9]') AND ck_date IS NOT NULL "  # VOID and 000 pay nothing
         "AND trans_date IS NOT NULL").fetchall()
     lags = {}
     for v, d in rows:
