@@ -8,10 +8,15 @@ within its class by its smoothed frequency.  The class model is trained on count
 class triples, which one pass over the corpus gathers; each update sums the tasks'
 gradients, scaled by the expected counts.
 
-All word counts cover the whole training part of the corpus.  Documents are scored in
-sparse batches: a batch sends each of its words once, with the rows that hold it, to
-meet the word's count, and only sums per row come back.  The rows travel as bytes,
-which Spark hands to Python much faster than arrays.
+The words themselves then refine this distribution in three steps: by the word before
+the last (skip pairs), by the last word, and by both.  Each step gives the words seen
+in its context their discounted frequency and otherwise stays as close as it can to
+the step before, which is the distribution of largest entropy relative to that one.
+
+All counts cover the whole training part of the corpus and grow with it.  Documents
+are scored in batches: a batch sends the hashes of its words and n-grams, each once
+and with its count if it is learned from, in ranges of hashes.  Where the same range
+of all batches meets, the counts are summed and every batch gets its values back.
 
 Missing text counts as empty and has the end of the text as its only token.  Every
 input row gives a row, repeated ones too; only ``doc_id`` and ``text`` are read.
@@ -21,22 +26,25 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from math import log10
+from itertools import groupby
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backoffice.llm.row_sums import BATCH_ROWS, sum_parts
 from backoffice.session import ensure_checkpoint_dir
 
 CLASSES = 128
 FREQUENT = 63  # classes 1 to 63; the others share 64 to 127
 FEATURES = 1 << 13
+WORD_BITS = np.uint64(26)  # of an n-gram's hash; the bits above are its context's
+BATCH_BYTES = 1 << 24
 
 
 def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -55,15 +63,55 @@ def word_class(word: str, frequent: dict[str, int]) -> int:
     return frequent.get(word) or 64 + crc32(word[-2:].encode()) % 64
 
 
-def class_triples(places: np.ndarray, rows: np.ndarray, classes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every token, ends of texts included: its row, and its class after the two before it as one number."""
+def with_histories(places: np.ndarray, rows: np.ndarray, values: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """For every token, ends of texts included: its row, the values of the two tokens before it, and its own; ends have 0."""
     at = np.concatenate([rows, np.arange(n)])
     order = np.argsort(at, kind="stable")
-    row, now = at[order], np.concatenate([classes[places], np.zeros(n, np.int64)])[order]
-    last = np.concatenate([[0], now[:-1]])
-    before = np.concatenate([[0, 0], now[:-2]])[:len(now)]
-    before[last == 0] = 0  # texts start after two ends
-    return row, (before * CLASSES + last) * CLASSES + now
+    row, now = at[order], np.concatenate([values[places], np.zeros(n, values.dtype)])[order]
+    return row, *histories_of(now), now
+
+
+def histories_of(now: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values two places and one place before; texts start after two ends."""
+    none = np.zeros(2, now.dtype)
+    last = np.concatenate([none[:1], now[:-1]])[:len(now)]
+    before = np.concatenate([none, now[:-2]])[:len(now)]
+    before[last == 0] = 0
+    return before, last
+
+
+def class_triples(places: np.ndarray, rows: np.ndarray, classes: np.ndarray, n: int) -> np.ndarray:
+    """The class of every token after the two before it, as one number."""
+    _, before, last, now = with_histories(places, rows, classes, n)
+    return (before * CLASSES + last) * CLASSES + now
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ (x >> np.uint64(29))
+
+
+def feature_hashes(words: np.ndarray) -> list[np.ndarray]:
+    """For every token, from the hashes of all: the word, and the word after the one before the last, the last, and both."""
+    before, last = histories_of(words)
+    contexts = [_mixed(before + np.uint64(1)), _mixed(last + np.uint64(2)), _mixed(_mixed(before + np.uint64(3)) + last)]
+    low = _mixed(words) >> (np.uint64(64) - WORD_BITS)
+    return [words, *((context >> WORD_BITS << WORD_BITS) | low for context in contexts)]
+
+
+def refinement(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For distinct sorted n-grams and their counts: the discounted frequency in the context, and the share left to the step before.
+
+    The discount follows from how many n-grams occur once and twice.
+    """
+    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+    discount = min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+    contexts = hashes >> WORD_BITS
+    starts = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
+    sizes = np.diff(starts, append=len(hashes))
+    total, kinds = np.add.reduceat(counts, starts), np.add.reduceat((counts > 0).astype(np.int64), starts)
+    left = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
+    return np.maximum(counts - discount, 0) / np.repeat(np.maximum(total, 1), sizes), np.repeat(left, sizes)
 
 
 def active_features(histories: np.ndarray) -> np.ndarray:
@@ -124,6 +172,17 @@ def train_classes(triples: DataFrame, rounds: int = 12) -> np.ndarray:
     return weights
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+
+
+def _one_row(batch: int, part: int, first: bytes, left: bytes | None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([batch]), pa.array([part]), pa.array([first], pa.binary()), pa.array([left], pa.binary())],
+                                      ["batch", "part", "first", "left"])
+
+
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -146,14 +205,13 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.where("word <> ' '").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     frequent = {row["word"]: number for number, row in enumerate(top, 1)}
-    ends = (counts.where("word = ' '").agg(F.sum("n")).first()[0]) or 0
 
     def triples_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES**3, np.int64)
         for batch in batches:
             distinct, places, rows = split_words(batch.column("text"))
             classes = np.array([word_class(w, frequent) for w in distinct], np.int64)
-            total += np.bincount(class_triples(places, rows, classes, len(batch))[1], minlength=CLASSES**3)
+            total += np.bincount(class_triples(places, rows, classes, len(batch)), minlength=CLASSES**3)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["triple", "n"])
 
@@ -165,84 +223,87 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     rare = F.lit(64) + F.crc32(F.right("word", F.lit(2))) % 64
     sizes = dict.fromkeys(range(64, CLASSES), (0, 0)) | {
         r["c"]: (r["n"], r["kinds"]) for r in counts.where(~F.col("word").isin([" ", *frequent])).groupBy(rare.alias("c")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect()}
-    by_class = spark.createDataFrame([(c, float(n + k + 1)) for c, (n, k) in sizes.items()], "class long, class_total double")
-
-    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each batch's words with their rows; the word " " carries the rows' own columns and class scores."""
-        histories = np.arange(CLASSES**2)
-        chances = np.concatenate([np.log10(class_chances(h, weights.value)) for h in np.split(histories, 64)]).astype(np.float32).ravel()
+    class_total = np.ones(CLASSES)
+    for c, (n, k) in sizes.items():
+        class_total[c] = n + k + 1
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = 1 + size // BATCH_BYTES
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each batch's own columns and words, as range -1, and its hashes with their training counts by range."""
         number = TaskContext.get().partitionId() << 32
-        names = ["word", "batch", "rows", "own"]
-        for batch in batches:
-            for start in range(0, len(batch), BATCH_ROWS):
-                some = batch.slice(start, BATCH_ROWS)
-                n = len(some)
+        edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+        for whole in batches:
+            lengths = pc.binary_length(whole.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+            group = np.cumsum(lengths, dtype=np.int64) // BATCH_BYTES
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(whole)]):
+                some = whole.slice(start, end - start)
                 distinct, places, rows = split_words(some.column("text"))
-                classes = np.array([word_class(w, frequent) for w in distinct], np.int64)
-                row, triple = class_triples(places, rows, classes, n)
-                own = pickle.dumps([some.column("doc_id").to_pylist(), some.column("held_out").to_pylist(),
-                                    np.bincount(row, minlength=n), np.bincount(row, chances[triple], n)])
-                yield pa.RecordBatch.from_arrays([pa.array([f" {number}"]), pa.array([number]), pa.array([b""]), pa.array([own])], names)
-                # Repeats stay: a row counts as often as it has the word.
-                held = rows[np.argsort(places, kind="stable")].astype("<i4")
-                ends_at = 4 * np.concatenate([[0], np.cumsum(np.bincount(places, minlength=len(distinct)))]).astype("<i4")
-                lists = pa.Array.from_buffers(pa.binary(), len(distinct), [None, pa.py_buffer(ends_at.astype("<i4")), pa.py_buffer(held)])
-                yield pa.RecordBatch.from_arrays([pa.array(distinct, pa.string()), pa.array(np.full(len(distinct), number)), lists,
-                                                  pa.nulls(len(distinct), pa.binary())], names)
+                hashes = np.array([0, *(xxhash.xxh64_intdigest(w) for w in distinct)], np.uint64)
+                classes = np.array([0, *(word_class(w, frequent) for w in distinct)], np.uint8)
+                row, _, _, now = with_histories(places, rows, np.arange(1, len(hashes), dtype=np.uint32), len(some))
+                held = some.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+                own = pickle.dumps([some.column("doc_id").to_pylist(), held, np.bincount(row, minlength=len(some)), now, hashes, classes])
+                found = [(-1, own, None)]
+                for kind, keys in enumerate(feature_hashes(hashes[now])):
+                    keys, position = np.unique(keys, return_inverse=True)
+                    n = np.bincount(position, ~held[row], len(keys)).astype("<u4")
+                    cuts = np.searchsorted(keys, edges)
+                    found += [(kind * ranges + i, k.tobytes(), c.tobytes()) for i, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(n, cuts))) if len(k)]
+                for part, keys, n in found:
+                    yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([part]), pa.array([keys], pa.binary()), pa.array([n], pa.binary())],
+                                                     ["batch", "part", "hashes", "counts"])
                 number += 1
 
-    own_types = "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>, class_scores array<double>"
-    sent = docs.mapInArrow(postings, "word string, batch long, rows binary, own binary")
-    known = F.coalesce("n", F.lit(0))
-    valued = (sent.join(counts, "word", "left").withColumn("class", rare).join(F.broadcast(by_class), "class", "left")
-              .select("batch", "rows", "own", (known > 0).cast("long").alias("is_known"),
-                      F.log10((known + 1) / (tokens + kinds + 1)).alias("base"),
-                      F.when(F.col("word").isin(list(frequent)), 0.0).otherwise(F.log10((known + 1) / F.col("class_total"))).alias("in_class")))
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums per batch and row over the words that met here."""
-        names = ["batch", "rows", "n_known", "base", "in_class", "doc_ids", "held_out", "n_tokens", "class_scores"]
-        types = [pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()), *[pa.list_(pa.float64())] * 2,
-                 pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.float64())]
-        held: dict[int, np.ndarray] = {}
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for number, total in held.items():
-                hit = np.flatnonzero(total[3])
-                row = [number, hit, total[0, hit].astype(np.int64), total[1, hit], total[2, hit], None, None, None, None]
-                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
-            held.clear()
-
-        for batch in batches:
-            whole = batch.filter(batch.column("own").is_valid())
-            for number, own in zip(whole.column("batch").to_pylist(), whole.column("own").to_pylist()):
-                own = pickle.loads(own)
-                n = len(own[0])
-                row = [number, np.arange(n), np.zeros(n, np.int64), np.zeros(n), np.zeros(n), *own]
-                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
-            words = batch.filter(batch.column("own").is_null())
-            sizes_of = pc.binary_length(words.column("rows")).to_numpy(zero_copy_only=False) // 4
-            rows = np.frombuffer(b"".join(words.column("rows").to_pylist()), "<i4")
-            numbers = np.repeat(words.column("batch").to_numpy(), sizes_of)
-            values = [np.repeat(words.column(c).to_numpy(), sizes_of) for c in ("is_known", "base", "in_class")]
-            order = np.argsort(numbers, kind="stable")
-            edges = np.flatnonzero(np.diff(numbers[order], prepend=-1))
-            for part in np.split(order, edges[1:]) if len(order) else []:
-                total = held.setdefault(int(numbers[part[0]]), np.zeros((4, BATCH_ROWS)))
-                for i, value in enumerate(values):
-                    total[i] += np.bincount(rows[part], value[part], BATCH_ROWS)
-                total[3] += np.bincount(rows[part], minlength=BATCH_ROWS)
-            if len(held) > 1000:
-                yield from flush()
-        yield from flush()
-
-    back = valued.mapInArrow(summed, f"batch long, rows array<int>, n_known array<long>, base array<double>, in_class array<double>, {own_types}")
-    end_base = log10((ends + 1) / (tokens + kinds + 1))
-    own = {"doc_ids": "long", "held_out": "boolean", "n_tokens": "long", "class_scores": "double"}
-    return (sum_parts(back, own, {"n_known": "long", "base": "double", "in_class": "double"})
-            .select(F.col("doc_ids").alias("doc_id"), "held_out", "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"),
-                    F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + end_base).alias("base_score"),
-                    (F.col("in_class") + F.col("class_scores")).alias("score")))
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For every hash a batch sent: the word's count, or the n-gram's frequency and the share left."""
+        for part, rows in groupby(_rows(batches), itemgetter("part")):
+            if part < 0:
+                for row in rows:
+                    yield _one_row(row["batch"], part, row["hashes"], None)
+                continue
+            numbers, hashes, counts = zip(*((r["batch"], np.frombuffer(r["hashes"], "<u8"), np.frombuffer(r["counts"], "<u4")) for r in rows))
+            cuts = np.cumsum([len(h) for h in hashes])[:-1]
+            keys, position = np.unique(np.concatenate(hashes), return_inverse=True)
+            n = np.bincount(position, np.concatenate(counts), len(keys)).astype(np.int64)
+            first, left = (n, None) if part < ranges else refinement(keys, n)
+            firsts = np.split(first.astype("<i8" if part < ranges else "<f4")[position], cuts)
+            lefts = np.split(left.astype("<f4")[position], cuts) if left is not None else [None] * len(firsts)
+            for number, x, y in zip(numbers, firsts, lefts):
+                yield _one_row(number, part, x.tobytes(), None if y is None else y.tobytes())
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        histories = np.arange(CLASSES**2)
+        chances = np.concatenate([class_chances(h, weights.value) for h in np.split(histories, 64)]).astype(np.float32).ravel()
+        for _, rows in groupby(_rows(batches), itemgetter("batch")):
+            doc_ids, held, n_tokens, now, hashes, classes = pickle.loads(next(rows)["first"])
+            values: list[list[list[bytes]]] = [[[], []] for _ in range(4)]
+            for row in rows:
+                for value, kept in zip((row["first"], row["left"]), values[row["part"] // ranges]):
+                    kept.append(value)
+            own_class = classes[now].astype(np.int64)
+            before, last = histories_of(own_class)
+            chance = chances[(before * CLASSES + last) * CLASSES + own_class].astype(np.float64)
+            for kind, keys in enumerate(feature_hashes(hashes[now])):
+                position = np.unique(keys, return_inverse=True)[1]
+                first, left = values[kind]
+                if kind == 0:
+                    n = np.frombuffer(b"".join(first), "<i8")[position]
+                    chance *= np.where(own_class < 64, 1.0, (n + 1) / class_total[own_class])
+                else:
+                    chance = np.frombuffer(b"".join(first), "<f4")[position] + np.frombuffer(b"".join(left), "<f4")[position] * chance
+            row = np.repeat(np.arange(len(n_tokens)), n_tokens)
+            sums = [np.bincount(row, x, len(n_tokens)) for x in (n > 0, np.log10((n + 1) / (tokens + kinds + 1)), np.log10(chance))]
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(held), pa.array(n_tokens, pa.int64()), pa.array(sums[0].astype(np.int64)),
+                                              pa.array(np.full(len(held), tokens, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                                             ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return (docs.mapInArrow(sent, "batch long, part long, hashes binary, counts binary")
+            .repartition("part", F.when(F.col("part") < 0, F.col("batch"))).sortWithinPartitions("part")
+            .mapInArrow(answered, "batch long, part long, first binary, left binary")
+            .repartition("batch").sortWithinPartitions("batch", "part")
+            .mapInArrow(scored, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
 def run_score_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -228,6 +228,22 @@ def test_language_model_beats_word_frequencies_on_held_out_documents(spark):
     assert model > base
 
 
+def test_language_model_knows_which_word_follows_which(spark):
+    """Made-up words of one class that always follow each other in the same order."""
+    words = [f"w{i:03}xx" for i in range(200)]
+    texts = [" ".join(words[i:] + words[:i]) for i in range(0, 200, 5)] + [" ".join(words[100:140]), " ".join(words[139:99:-1])]
+    rows = language_model.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") >= 40).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert score[40] > score[41] + 40
+
+
+def test_ngram_refinement_shares_out_all_probability():
+    contexts = np.repeat(np.arange(5, dtype=np.uint64), 4) << language_model.WORD_BITS
+    hashes = contexts + np.tile(np.arange(4, dtype=np.uint64), 5)
+    seen, left = language_model.refinement(hashes, np.array([1, 2, 0, 0, 1, 1, 1, 1, 0, 0, 0, 0, 9, 0, 1, 0, 2, 2, 2, 2]))
+    assert seen.reshape(5, 4).sum(1) + left[::4] == pytest.approx(np.ones(5))
+
+
 def test_toxicity_sees_through_disguise(spark, none):
     """Made-up documents: the insult decides the label, also when it is spelled differently."""
     rng = np.random.default_rng(5)
