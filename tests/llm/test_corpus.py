@@ -257,3 +257,16 @@ def test_toxicity_sees_through_disguise(spark, none):
     assert [got[i].predicted for i in range(1000, 1006)] == [1, 1, 1, 0, 0, 0]
     assert all(got[i].predicted == y for i, _, y in rows) and got[1000].held_out
     assert toxicity.score_toxicity(none, labels).count() == 0
+
+
+def test_toxicity_finds_word_ends_between_spaced_letters(spark):
+    """Made-up documents: next to the spaced insult stand other single letters, or it starts with a digit."""
+    rng = np.random.default_rng(6)
+    plain = ["you", "are", "a", "man", "people", "winter", "letter", "simple", "number"]
+    text = lambda *more: " ".join([*rng.choice(plain, 20), *more])
+    rows = [(i, text("idiot" if i % 3 == 0 else "friend"), int(i % 3 == 0)) for i in range(150)]
+    tests = ["you are a i d i o t man", "y o u i d i o t", "people 1 d 1 o t", "y o u f r i e n d", "letter 1 2 3 4"]
+    docs = spark.createDataFrame([r[:2] for r in rows] + list(enumerate(tests, 1000)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert [got[i] for i in range(1000, 1005)] == [1, 1, 1, 0, 0]
