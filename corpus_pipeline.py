@@ -5,13 +5,14 @@ that it keeps, with all their columns; the last one returns the packed sequences
 Between stages the documents are written to the session's shared folder, so a
 lost executor repeats part of one stage at most.
 
-Documents are named by ``doc_id``: rows that repeat an id are kept or dropped
-together, and rows without one always stay.
+Every row has a key of its own, ``row_key``, which the first stage gives it and the
+others carry on.  Rows are kept or dropped by it, so those that repeat a ``doc_id``
+or lack one are judged one by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backoffice.llm.exact_dedup import duplicate_owners
@@ -22,24 +23,43 @@ from backoffice.llm.word_ids import tokenizer_path
 from backoffice.session import new_run_id, shared_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Documents with ``row_key``, which stays the same each time the same stored files are read."""
+    return docs if "row_key" in docs.columns else docs.withColumn("row_key", F.monotonically_increasing_id())
+
+
+def _named_by_key(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame, order: Column) -> DataFrame:
+    """The row that comes first by ``order`` in every group; ``groups`` has ``row_key`` and ``group``."""
+    first = groups.join(docs.select("row_key", "doc_id"), "row_key").groupBy("group").agg(F.min_by("row_key", order).alias("row_key"))
+    return docs.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the ``labels`` table, does not reject."""
-    scores = score_toxicity(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return _without(docs, scores.where("predicted = 1"))
+    docs = with_row_keys(docs)
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").join(docs.select("doc_id", "row_key"), "doc_id")
+    scores = score_toxicity(_named_by_key(docs), labels.select(F.col("row_key").alias("doc_id"), "toxic"))
+    toxic = scores.where("predicted = 1").select(F.col("doc_id").alias("row_key"))
+    return docs.join(toxic, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of every text, ignoring the case of A-Z: the one with the largest id."""
-    return _without(docs, duplicate_owners(docs, keep="largest").where(~F.col("kept")))
+    docs = with_row_keys(docs)
+    groups = duplicate_owners(_named_by_key(docs)).select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group"))
+    return _first_of_each(docs, groups, F.struct(F.col("doc_id").isNull(), F.bitwise_not("doc_id"), "row_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of every group linked by fingerprints that differ in at most 4 bits: the one with the smallest id."""
-    return _without(docs, similar_groups(docs, shingle_words=4, max_bits=4).where("doc_id <> component_id"))
+    docs = with_row_keys(docs)
+    groups = (similar_groups(_named_by_key(docs), shingle_words=4, max_bits=4)
+              .select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")))
+    return _first_of_each(docs, groups, F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

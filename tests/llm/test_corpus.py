@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from backoffice.llm import (exact_dedup, language_model, packing, pieces, range_coder, simhash, token_counts, token_files,
                             top_k, toxicity, url_filter)
 from backoffice.llm.word_ids import tokenizer_path
@@ -270,3 +271,21 @@ def test_toxicity_finds_word_ends_between_spaced_letters(spark):
     labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
     got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).collect()}
     assert [got[i] for i in range(1000, 1005)] == [1, 1, 1, 0, 0]
+
+
+def test_pipeline_judges_every_row_on_its_own(spark, tmp_path):
+    """Made-up rows that repeat an id, lack one, or are the same throughout."""
+    rng = np.random.default_rng(7)
+    words = [f"word{i}" for i in range(500)]
+    a, b, c, d = (" ".join(rng.choice(words, 80)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, a), (3, c), (3, c), (None, d), (None, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted([(1, b), (2, a), (3, c), (0, d)])
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        got = sorted((r.doc_id or 0, r.text) for r in stage(spark, docs, "").collect())
+        assert got == (want if stage is corpus_pipeline.drop_exact_copies else sorted([(1, b), (1, a), (3, c), (0, d)]))
+    toxic = [(i, f"{x} idiot" if i % 2 else x, i % 2) for i, x in enumerate([x for x in (a, b, c, d) for _ in range(10)], 10)]
+    spark.createDataFrame([(i, y) for i, _, y in toxic], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = docs.union(spark.createDataFrame([(i, x) for i, x, _ in toxic] + [(None, "idiot"), (1, "idiot")], "doc_id long, text string"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()
+    assert len(kept) == len(rows) + 20 and not any("idiot" in r.text for r in kept)
