@@ -11,8 +11,8 @@ Queries and candidates meet in blocks; each pair of blocks returns k rows per qu
 at most, from which the best k are kept.
 
 Vectors that are null, or hold null or non-finite components, take no part, nor do
-rows without an id.  If an id repeats, its smallest vector counts.  Vectors of
-different lengths are not compared.
+rows without an id.  If an id repeats, each of its rows is searched for and found on
+its own.  Vectors of different lengths are not compared.
 """
 
 from __future__ import annotations
@@ -32,13 +32,12 @@ QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 8192
 
 
 def scaled_vectors(vectors: DataFrame, scale: float) -> DataFrame:
-    """``vec_id``, ``size`` and ``vector`` with ``floor(scale * x)`` for every component."""
+    """``row_key``, ``vec_id``, ``size`` and ``vector`` with ``floor(scale * x)`` for every component."""
     component = lambda x: F.floor(x.cast("double") * scale).cast("double")
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     return (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
             .where(F.forall("embedding", finite))
-            .groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
-            .select("vec_id", F.size("embedding").alias("size"), F.transform("embedding", component).alias("vector")))
+            .select(F.monotonically_increasing_id().alias("row_key"), F.col("vec_id").cast("long").alias("vec_id"), F.size("embedding").alias("size"), F.transform("embedding", component).alias("vector")))
 
 
 def with_pivot_distances(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
@@ -52,22 +51,22 @@ def with_pivot_distances(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> D
                 distances.append(np.sqrt(((pivots[len(x)] - x) ** 2).sum(1)) if len(x) in pivots else np.zeros(0))
             yield batch.append_column("distances", pa.array(distances, pa.list_(pa.float64())))
 
-    return vectors.mapInArrow(measured, "vec_id long, size int, vector array<double>, distances array<double>")
+    return vectors.mapInArrow(measured, "row_key long, vec_id long, size int, vector array<double>, distances array<double>")
 
 
-def block_top_k(queries: tuple[np.ndarray, ...], candidates: tuple[np.ndarray, ...], k: int, step: int = 256) -> Iterator[tuple[int, int, int]]:
-    """The best ``k`` candidates of each query, ties to the smaller id; both sides are ids, vectors and pivot distances."""
-    ids, vectors, distances = candidates
-    order = np.argsort(ids)
-    ids, vectors, distances = ids[order], vectors[order], np.ascontiguousarray(distances[order].T)
+def block_top_k(queries: tuple[np.ndarray, ...], candidates: tuple[np.ndarray, ...], k: int, step: int = 256) -> Iterator[tuple[int, int, int, int, int]]:
+    """The best ``k`` candidates of each query, ties to the smaller id; both sides are row keys, ids, vectors and pivot distances."""
+    keys, ids, vectors, distances = candidates
+    order = np.lexsort((keys, ids))
+    keys, ids, vectors, distances = keys[order], ids[order], vectors[order], np.ascontiguousarray(distances[order].T)
     norms = (vectors**2).sum(1)
     gap = np.empty(len(ids))
-    for query_id, query, to_pivots in zip(*queries):
+    for query_key, query_id, query, to_pivots in zip(*queries):
         nearest = np.zeros(len(ids))
         for row, distance in zip(distances, to_pivots):
             np.maximum(nearest, np.abs(np.subtract(row, distance, out=gap), out=gap), out=nearest)
         bounds = ((query @ query) + norms - nearest**2) / 2 + 0.5  # scores are whole numbers, so rounding is covered
-        bounds[ids == query_id] = -np.inf
+        bounds[keys == query_key] = -np.inf
         best, scores, worst = np.zeros(0, np.int64), np.zeros(0), -np.inf
         first = np.argpartition(-bounds, min(step, len(ids) - 1))[:step]
         waiting = first[np.argsort(-bounds[first])]
@@ -86,22 +85,22 @@ def block_top_k(queries: tuple[np.ndarray, ...], candidates: tuple[np.ndarray, .
             bounds[first] = -np.inf
             waiting = np.flatnonzero((bounds >= worst) & (bounds > -np.inf)) if len(first) else first
             waiting, first = waiting[np.argsort(-bounds[waiting])], waiting[:0]
-        yield from zip([int(query_id)] * len(best), ids[best].tolist(), scores.astype(np.int64).tolist())
+        yield from zip([int(query_key)] * len(best), [int(query_id)] * len(best), keys[best].tolist(), ids[best].tolist(), scores.astype(np.int64).tolist())
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0) -> DataFrame:
     """``query_id, rank, vec_id, score``: for every query row the ``k`` best other rows."""
     ensure_checkpoint_dir(vectors.sparkSession)
     scaled = scaled_vectors(vectors, scale)
-    chosen = scaled.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
+    chosen = scaled.orderBy(F.xxhash64("vec_id"), "vec_id", "row_key").limit(PIVOTS).collect()
     pivots = {n: np.array([r["vector"] for r in chosen if r["size"] == n]) for n in {r["size"] for r in chosen}}
     ready = with_pivot_distances(scaled, pivots).checkpoint()
     queries = ready.where(is_query)
     n_queries, n_candidates = queries.count(), ready.count()
 
     def blocks(rows: DataFrame, n: int, size: int, name: str) -> DataFrame:
-        return (rows.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, ceil(n / size)))).alias(f"{name}_block"))
-                .agg(F.collect_list(F.struct("vec_id", "vector", "distances")).alias(name)))
+        return (rows.groupBy("size", F.pmod(F.xxhash64("row_key"), F.lit(max(1, ceil(n / size)))).alias(f"{name}_block"))
+                .agg(F.collect_list(F.struct("row_key", "vec_id", "vector", "distances")).alias(name)))
 
     to_all = F.explode(F.sequence(F.lit(0), F.lit(max(1, ceil(n_candidates / CANDIDATE_BLOCK)) - 1)).cast("array<long>"))
     pairs = (blocks(queries, n_queries, QUERY_BLOCK, "queries").withColumn("candidates_block", to_all)
@@ -110,17 +109,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0
     def arrays(block: pa.Scalar) -> tuple[np.ndarray, ...]:
         rows = block.values
         flat = lambda name: rows.field(name).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
-        return rows.field("vec_id").to_numpy(), flat("vector"), flat("distances")
+        return rows.field("row_key").to_numpy(), rows.field("vec_id").to_numpy(), flat("vector"), flat("distances")
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some, others in zip(batch.column("queries"), batch.column("candidates")):
                 found = list(block_top_k(arrays(some), arrays(others), k))
                 if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["query_id", "vec_id", "score"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["query_key", "query_id", "row_key", "vec_id", "score"])
 
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.select("queries", "candidates").mapInArrow(searched, "query_id long, vec_id long, score long")
+    best_first = Window.partitionBy("query_key").orderBy(F.desc("score"), "vec_id", "row_key")
+    return (pairs.select("queries", "candidates").mapInArrow(searched, "query_key long, query_id long, row_key long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

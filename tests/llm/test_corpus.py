@@ -192,6 +192,13 @@ def test_top_k_equals_all_scores(spark):
     assert top_k.top_k(rows.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_top_k_finds_every_row_of_a_repeated_id(spark):
+    rows = [(0, [1.0, 0.0]), (0, [3.0, 0.0]), (1, [2.0, 0.0]), (1, [5.0, 0.0]), (2, [4.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(map(tuple, top_k.top_k(vectors, F.col("vec_id") == 0, k=3, scale=1.0).collect()))
+    assert got == sorted([(0, 1, 1, 5), (0, 2, 2, 4), (0, 3, 0, 3), (0, 1, 1, 15), (0, 2, 2, 12), (0, 3, 1, 6)])
+
+
 def test_urls_by_rule_and_by_model(spark):
     ruled = {"http://A.com/x": ("a.com", "/x", "com/", "allow"), "https://example.com/en/1?q=/": ("example.com", "/en/1", "example.com/en/", "block"),
              "http://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"), "ftp://b.c.net/fr/#top": ("b.c.net", "/fr/", "net/fr/", "block"),
