@@ -94,9 +94,10 @@ def eligible_positions(payrate: DataFrame, employee: DataFrame, person: DataFram
     return cand.where(_term_ok(as_of, grace_days)).select(*RATE_KEY).distinct()
 
 
-def run_benefits_eligible_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_benefits_eligible_positions(spark: SparkSession, source_dir: str,
+                                    as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     src = Sources(spark, source_dir)
-    return eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable)
+    return eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable, as_of)
 
 
 _ELIGIBLE_CTE = """
@@ -163,9 +164,10 @@ def feed_exclusion_reasons(payrate: DataFrame, employee: DataFrame, person: Data
             .select(*RATE_KEY, F.element_at(names, F.col("stage") + 1).alias("reason")))
 
 
-def run_feed_exclusion_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_feed_exclusion_reasons(spark: SparkSession, source_dir: str,
+                               as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     src = Sources(spark, source_dir)
-    return feed_exclusion_reasons(src.payrate, src.employee, src.person, src.posnhist, src.clstable)
+    return feed_exclusion_reasons(src.payrate, src.employee, src.person, src.posnhist, src.clstable, as_of)
 
 
 FEED_EXCLUSION_REASONS_SQL = """
@@ -220,10 +222,11 @@ def benefits_header(eligible: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
         quote_literal("V8").alias("version"))
 
 
-def run_benefits_header(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_benefits_header(spark: SparkSession, source_dir: str,
+                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     src = Sources(spark, source_dir)
-    elig = eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable)
-    return benefits_header(elig)
+    elig = eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable, as_of)
+    return benefits_header(elig, as_of)
 
 
 BENEFITS_HEADER_SQL = _ELIGIBLE_CTE + """
@@ -247,10 +250,11 @@ def feed_control_reconcile(eligible: DataFrame) -> DataFrame:
     return totals.withColumn("extra_records", F.col("salary_records") - F.col("members"))
 
 
-def run_feed_control_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_feed_control_reconcile(spark: SparkSession, source_dir: str,
+                               as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     src = Sources(spark, source_dir)
     return feed_control_reconcile(
-        eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable))
+        eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable, as_of))
 
 
 FEED_CONTROL_RECONCILE_SQL = _ELIGIBLE_CTE + """
@@ -282,9 +286,11 @@ def benefits_feed_delta(payrate: DataFrame, employee: DataFrame, person: DataFra
             .select("empl_no", F.when(F.col("now"), "added").otherwise("removed").alias("change")))
 
 
-def run_benefits_feed_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_benefits_feed_delta(spark: SparkSession, source_dir: str,
+                            previous_as_of: dt.datetime = DEFAULT_PREVIOUS_AS_OF,
+                            as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     src = Sources(spark, source_dir)
-    return benefits_feed_delta(src.payrate, src.employee, src.person, src.posnhist, src.clstable)
+    return benefits_feed_delta(src.payrate, src.employee, src.person, src.posnhist, src.clstable, previous_as_of, as_of)
 
 
 BENEFITS_FEED_DELTA_SQL = (
@@ -307,9 +313,10 @@ def eligible_headcount_by_division(eligible: DataFrame, employee: DataFrame,
             .agg(F.count_distinct("empl_no").alias("employees")))
 
 
-def run_eligible_headcount_by_division(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_eligible_headcount_by_division(spark: SparkSession, source_dir: str,
+                                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     src = Sources(spark, source_dir)
-    elig = eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable)
+    elig = eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable, as_of)
     return eligible_headcount_by_division(elig, src.employee)
 
 
@@ -344,9 +351,10 @@ def eligible_salary_by_class(eligible: DataFrame, clstable: DataFrame,
                  F.sum("annl_sal").cast("decimal(28,2)").alias("total_salary")))
 
 
-def run_eligible_salary_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_eligible_salary_by_class(spark: SparkSession, source_dir: str,
+                                 as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     src = Sources(spark, source_dir)
-    elig = eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable)
+    elig = eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable, as_of)
     return eligible_salary_by_class(elig, src.clstable)
 
 
@@ -501,16 +509,18 @@ def adj_service_dates(empuser: DataFrame, page: int = 4) -> DataFrame:
                        value.isNotNull().alias("parse_ok"))
 
 
+def quarantine_service_dates(empuser: DataFrame, target: str, page: int = 4) -> None:
+    """Write the service dates that are not dates, as stored, with the employee number and the problem."""
+    bad = empuser.where((F.col("page_no") == page) & service_date_text("ftext1").isNull())
+    bad.select("empl_no", F.col("ftext1").alias("raw_text"), F.lit("not a date").alias("problem")).write.mode("overwrite").parquet(target)
+
+
 def run_adj_service_date(spark: SparkSession, source_dir: str,
                          quarantine_dir: str | None = None) -> DataFrame:
     """Parse the dates and write the values that are not dates to a quarantine folder."""
     src = Sources(spark, source_dir)
     out = adj_service_dates(src.empuser)
-    target = quarantine_dir or shared_dir(spark, "quarantine", "adj_service_date", new_run_id())
-    raw = src.raw("empuser").where(F.col("page_no") == 4)
-    bad = raw.where(service_date_text("ftext1").isNull()).select(
-        "empl_no", F.col("ftext1").alias("raw_text"), F.lit("not a date").alias("problem"))
-    bad.write.mode("overwrite").parquet(target)
+    quarantine_service_dates(src.raw("empuser"), quarantine_dir or shared_dir(spark, "quarantine", "adj_service_date", new_run_id()))
     return out
 
 

@@ -33,6 +33,11 @@ def is_unpaid(check_no: Column | str = "check_no") -> Column:
     return c.isNull() | ~(c > F.lit("0"))
 
 
+def is_settled(check_no: str = "check_no") -> Column:
+    """Paid by a real check: the markers ``000`` and ``VOID`` sort after '0' but pay nothing."""
+    return is_paid(check_no) & ~F.col(check_no).isin("000", "VOID")
+
+
 def one_per_key(df: DataFrame, key: str = "empl_no") -> DataFrame:
     """One row per key for tables whose rows with an equal key are copies."""
     return df.dropDuplicates([key])

@@ -23,7 +23,7 @@ from backoffice.functions.text import (
     quote_field, quote_literal, ssn_digits, trim_spaces, without_commas,
 )
 from backoffice.plans.benefits import (
-    DEFAULT_CLIENT_ID, VALID_CALENDARS, benefits_header, eligible_positions,
+    DEFAULT_CLIENT_ID, VALID_CALENDARS, benefits_header, eligible_positions, quarantine_service_dates,
 )
 from backoffice.plans.common import one_per_key
 from backoffice.sources.feed_file import write_feed
@@ -136,9 +136,10 @@ def benefits_detail(eligible: DataFrame, employee: DataFrame, person: DataFrame,
     return rows.select(*[c.alias(n) for n, c in layout]).distinct()
 
 
-def run_benefits_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_benefits_detail(spark: SparkSession, source_dir: str,
+                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     src = Sources(spark, source_dir)
-    elig = eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable)
+    elig = eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable, as_of)
     return benefits_detail(elig, src.employee, src.person, src.clstable, src.empuser)
 
 
@@ -149,22 +150,25 @@ def benefits_feed(src: Sources, out_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
 
     The eligible positions are computed once and checkpointed to the shared
     folder, so header and detail see the same population and the same clock.
+    Adjusted service dates that are not dates are sent as blank; they are also
+    written to ``<out_dir>/quarantine`` as stored, for correction at the source.
     """
     ensure_checkpoint_dir(src.spark)
     elig = eligible_positions(src.payrate, src.employee, src.person, src.posnhist, src.clstable,
                               as_of, valid_calendars).checkpoint()
     header = benefits_header(elig, as_of, client_id)
     detail = benefits_detail(elig, src.employee, src.person, src.clstable, src.empuser)
-    return write_feed(header, detail, out_dir)
+    quarantine_service_dates(src.raw("empuser"), f"{out_dir}/quarantine")
+    return write_feed(header, detail, out_dir) | {"quarantine": f"{out_dir}/quarantine"}
 
 
 def run_benefits_feed_export(spark: SparkSession, source_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Write the feed to ``out_dir`` (a fresh folder under the shared folder by default)
     and return its lines as written, with the record type and line number."""
     ensure_checkpoint_dir(spark)
     target = out_dir or shared_dir(spark, "feeds", "benefits", new_run_id())
-    written = benefits_feed(Sources(spark, source_dir), target)
+    written = benefits_feed(Sources(spark, source_dir), target, as_of)
     return (spark.read.text(written["header"]).select(F.lit("header").alias("record"), "value")
             .unionByName(spark.read.text(written["detail"])
                          .select(F.lit("detail").alias("record"), "value")))

@@ -404,8 +404,9 @@ def recent_terminations(person: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
             .select("empl_no", "term_date", (F.col("term_date") > ntz(as_of)).alias("future")))
 
 
-def run_recent_terminations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent_terminations(Sources(spark, source_dir).person)
+def run_recent_terminations(spark: SparkSession, source_dir: str,
+                            as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return recent_terminations(Sources(spark, source_dir).person, as_of)
 
 
 RECENT_TERMINATIONS_SQL = """
@@ -429,9 +430,10 @@ def licence_expiry_watch(emp_certificate: DataFrame, employee: DataFrame, person
                         .otherwise("expiring")))
 
 
-def run_licence_expiry_watch(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_licence_expiry_watch(spark: SparkSession, source_dir: str,
+                             as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     src = Sources(spark, source_dir)
-    return licence_expiry_watch(src.emp_certificate, src.employee, src.person)
+    return licence_expiry_watch(src.emp_certificate, src.employee, src.person, as_of)
 
 
 LICENCE_EXPIRY_WATCH_SQL = """

@@ -451,8 +451,9 @@ def invoice_aging(transact: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Da
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("trans_amt").alias("amount")))
 
 
-def run_invoice_aging(spark: SparkSession, source_dir: str) -> DataFrame:
-    return invoice_aging(Sources(spark, source_dir).transact)
+def run_invoice_aging(spark: SparkSession, source_dir: str,
+                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return invoice_aging(Sources(spark, source_dir).transact, as_of)
 
 
 INVOICE_AGING_SQL = """

@@ -1,4 +1,4 @@
-"""Fixed schemas of the twelve source tables and how they are loaded.
+"""Fixed schemas of the source tables and how they are loaded.
 
 Text columns come from fixed-width fields, so values may carry trailing blanks
 that make equal codes compare unequal.  Every job therefore reads through
@@ -41,9 +41,13 @@ SCHEMAS: dict[str, str] = {
                  "trans_date timestamp_ntz, key_orgn string"),
     "purchase": ("po_no string, yr string, vend_no string, location string, "
                  "po_date timestamp_ntz, requestor string"),
+    "payroll_journal": ("jrnl_no bigint, pay_run string, code string, key_orgn string, "
+                        "post_date timestamp_ntz, amt decimal(18,2)"),
+    "vendor_terms": "vend_no string, eff_date timestamp_ntz, net_days int",
 }
 
-TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# The tables of the entry load and its audits; ledger postings and vendor terms are kept elsewhere.
+TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in ("payroll_journal", "vendor_terms"))
 
 
 class SchemaMismatch(ValueError):

@@ -8,12 +8,12 @@ import os
 
 import duckdb
 
-from backoffice.sources.tables import TABLES
+from backoffice.sources.tables import SCHEMAS
 
 
 def duck(scale_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = os.path.join(scale_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
