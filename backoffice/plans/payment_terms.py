@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from backoffice.operators.as_of import as_of_join
 from backoffice.plans.common import is_settled
+from backoffice.plans.purchasing import paid_scan
 from backoffice.sources.tables import Sources
 
 
@@ -38,7 +39,7 @@ def vendor_payment_terms(transact: DataFrame, vendor_terms: DataFrame) -> DataFr
 
 def run_vendor_payment_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return vendor_payment_terms(src.transact, src.vendor_terms)
+    return vendor_payment_terms(paid_scan(src), src.vendor_terms)
 
 
 VENDOR_PAYMENT_TERMS_SQL = """

@@ -26,6 +26,11 @@ LEDGER_COLUMNS = ["vend_no", "ven_name", "check_no", "ck_date", "yr", "invoice",
 
 
 # --------------------------------------------------------------------------- paid lines
+def paid_scan(src: Sources) -> DataFrame:
+    """The ledger for products that show paid lines only; most unpaid lines are left out by the scan."""
+    return src.scan("transact", is_paid())
+
+
 def paid_after(transact: DataFrame, cutoff: dt.datetime = CHECK_CUTOFF) -> DataFrame:
     """Paid ledger lines dated after the cutoff, before any vendor lookup."""
     return transact.where(is_paid() & (F.col("ck_date") > ntz(cutoff)))
@@ -43,7 +48,7 @@ def paid_ledger_lines(transact: DataFrame, vendor: DataFrame,
 
 def run_paid_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return paid_ledger_lines(src.transact, src.vendor)
+    return paid_ledger_lines(paid_scan(src), src.vendor)
 
 
 PAID_LEDGER_LINES_SQL = """
@@ -90,7 +95,7 @@ def ap_checks(transact: DataFrame, vendor: DataFrame,
 
 def run_ap_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return ap_checks(src.transact, src.vendor)
+    return ap_checks(paid_scan(src), src.vendor)
 
 
 _PAID_CTE = """
@@ -155,7 +160,7 @@ def invoices(transact: DataFrame, vendor: DataFrame,
 
 def run_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return invoices(src.transact, src.vendor)
+    return invoices(paid_scan(src), src.vendor)
 
 
 INVOICES_SQL = _PAID_CTE + f"""
@@ -193,7 +198,7 @@ def purchase_orders(transact: DataFrame, vendor: DataFrame,
 
 def run_purchase_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return purchase_orders(src.transact, src.vendor)
+    return purchase_orders(src.scan("transact", F.col("yr") >= PO_VIEW_MIN_YEAR), src.vendor)
 
 
 PURCHASE_ORDERS_SQL = """
@@ -381,7 +386,7 @@ def vendor_spend_by_year(transact: DataFrame) -> DataFrame:
 
 
 def run_vendor_spend_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return vendor_spend_by_year(Sources(spark, source_dir).transact)
+    return vendor_spend_by_year(paid_scan(Sources(spark, source_dir)))
 
 
 VENDOR_SPEND_BY_YEAR_SQL = """
@@ -486,7 +491,7 @@ def vendor_monthly_spend_rolling(transact: DataFrame) -> DataFrame:
 
 
 def run_vendor_monthly_spend_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
-    return vendor_monthly_spend_rolling(Sources(spark, source_dir).transact)
+    return vendor_monthly_spend_rolling(paid_scan(Sources(spark, source_dir)))
 
 
 VENDOR_MONTHLY_SPEND_ROLLING_SQL = """
@@ -568,7 +573,7 @@ def invoices_paid_by_several_checks(transact: DataFrame) -> DataFrame:
 
 
 def run_invoices_paid_by_several_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return invoices_paid_by_several_checks(Sources(spark, source_dir).transact)
+    return invoices_paid_by_several_checks(paid_scan(Sources(spark, source_dir)))
 
 
 INVOICES_PAID_BY_SEVERAL_CHECKS_SQL = """
@@ -592,7 +597,7 @@ def checks_spanning_years(transact: DataFrame) -> DataFrame:
 
 
 def run_checks_spanning_years(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks_spanning_years(Sources(spark, source_dir).transact)
+    return checks_spanning_years(paid_scan(Sources(spark, source_dir)))
 
 
 CHECKS_SPANNING_YEARS_SQL = """
@@ -618,7 +623,7 @@ def duplicate_invoice_payments(transact: DataFrame) -> DataFrame:
 
 
 def run_duplicate_invoice_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return duplicate_invoice_payments(Sources(spark, source_dir).transact)
+    return duplicate_invoice_payments(paid_scan(Sources(spark, source_dir)))
 
 
 DUPLICATE_INVOICE_PAYMENTS_SQL = """
@@ -712,7 +717,7 @@ def approx_top_vendors(transact: DataFrame, k: int = 20) -> DataFrame:
 
 
 def run_approx_top_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_top_vendors(Sources(spark, source_dir).transact)
+    return approx_top_vendors(paid_scan(Sources(spark, source_dir)))
 
 
 # --------------------------------------------------------------------------- payment controls
@@ -740,7 +745,7 @@ def checks_shared_by_vendors(transact: DataFrame) -> DataFrame:
 
 
 def run_checks_shared_by_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks_shared_by_vendors(Sources(spark, source_dir).transact)
+    return checks_shared_by_vendors(paid_scan(Sources(spark, source_dir)))
 
 
 CHECKS_SHARED_BY_VENDORS_SQL = """
@@ -772,4 +777,4 @@ def vendor_payment_lag(transact: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def run_vendor_payment_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    return vendor_payment_lag(Sources(spark, source_dir).transact)
+    return vendor_payment_lag(paid_scan(Sources(spark, source_dir)))

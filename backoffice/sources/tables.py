@@ -167,6 +167,15 @@ class Sources:
             self._cache[name] = conform(self.raw(name))
         return self._cache[name]
 
+    def scan(self, name: str, stored: Column) -> DataFrame:
+        """The table without the rows that fail ``stored``, a test of the values as stored.
+
+        Tests of right-trimmed text never reach the files.  Trailing blanks only make
+        text sort later, so ``>`` and ``>=`` on the stored text keep every row that
+        passes them trimmed: use them here first, and again on the result.
+        """
+        return conform(self.raw(name).where(stored))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)

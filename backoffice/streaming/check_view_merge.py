@@ -1,13 +1,12 @@
 """Keeps a stored check view current as ledger batches arrive.
 
-Every batch's paid lines are appended to a line store partitioned by the
-hash bucket of (vendor, check) and by batch.  The check view of a vendor check
-depends only on that check's lines (its totals and both of its lists), so the
-vendor checks a batch touches are recomputed from their stored lines (read
-from their buckets only), and the touched buckets of the view are rewritten
-with those rows replaced; the other buckets are left alone.  The batch
-number is the view's version: a replayed batch is recognised and skipped, and
-a restart continues after the last recorded batch.
+Every batch's paid lines are kept in a folder of the batch.  The check view of a
+vendor check depends only on that check's lines (its totals and both of its lists),
+so the vendor checks that a batch touches are recomputed from their stored lines and
+added to the view's log of changes under the batch number; the newest row of each
+key counts.  Lines are only ever added, so no row has to disappear.  A batch that
+is applied again writes the same rows to the same folders, and a restart continues
+after the last batch in the log.
 """
 
 from __future__ import annotations
@@ -21,16 +20,16 @@ from pyspark.sql import functions as F
 from backoffice.operators.rollups import ListSpec, totals_with_lists
 from backoffice.plans.common import CHECK_CUTOFF
 from backoffice.plans.purchasing import paid_ledger_lines
-from backoffice.sources.bucketed import BUCKET, BucketedTable, bucket_of
+from backoffice.sources.changes import newest_rows, read_changes
 from backoffice.sources.tables import conform, ddl_schema
 
 VIEW_KEY = ["CheckNum", "CheckDate", "VendorNumber", "VendorName", "FY"]
 VIEW_SCHEMA = ddl_schema(
     "CheckNum string, CheckAmt decimal(28,2), CheckDate timestamp_ntz, VendorNumber string, "
-    "VendorName string, FY string, InvoiceNum string, PONum string")
+    "VendorName string, FY string, InvoiceNum string, PONum string, batch bigint")
 LINE_SCHEMA = ddl_schema(
     "vend_no string, ven_name string, check_no string, ck_date timestamp_ntz, yr string, "
-    "invoice string, enc_no string, trans_amt decimal(18,2), _bucket int, batch bigint")
+    "invoice string, enc_no string, trans_amt decimal(18,2), batch bigint")
 
 
 def check_view_from_lines(lines: DataFrame) -> DataFrame:
@@ -49,54 +48,30 @@ def check_view_from_lines(lines: DataFrame) -> DataFrame:
 class CheckViewMaintainer:
     """Stored check view under ``root``, updated batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, vendor: DataFrame,
-                 cutoff: dt.datetime = CHECK_CUTOFF, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, vendor: DataFrame, cutoff: dt.datetime = CHECK_CUTOFF):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.vendor = vendor
         self.cutoff = cutoff
-        self.buckets = buckets
-        self.view = BucketedTable(spark, f"{self.root}/view", VIEW_KEY, VIEW_SCHEMA, buckets,
-                                  bucket_keys=["VendorNumber", "CheckNum"])
-        self.lines_path = f"{self.root}/lines"
+        self.lines_path = f"{root.rstrip('/')}/lines"
+        self.view_path = f"{root.rstrip('/')}/view"
 
     def last_batch(self) -> int:
-        return self.view.last_version()
-
-    def apply(self, batch_id: int, ledger_rows: DataFrame) -> bool:
-        """Merge one batch of raw ledger rows.  False when the batch was applied before.
-
-        Only the vendor checks the batch touches are recomputed, from their
-        stored lines; the other rows of the touched buckets are carried over.
-        """
-        if self.view.has_version(batch_id):
-            return False
-        paid = (paid_ledger_lines(conform(ledger_rows), self.vendor, self.cutoff)
-                .withColumn(BUCKET, bucket_of(["vend_no", "check_no"], self.buckets))
-                .withColumn("batch", F.lit(batch_id).cast("bigint")))
-        (paid.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET, "batch").parquet(self.lines_path))
-        stored = self.spark.read.schema(LINE_SCHEMA).parquet(self.lines_path)
-        new_keys = (stored.where(F.col("batch") == batch_id)
-                    .select("vend_no", "check_no", BUCKET).distinct())
-        touched = [r[0] for r in new_keys.select(BUCKET).distinct().collect()]
-        if not touched:
-            self.view._commit(batch_id, [])
-            return True
-        keys = new_keys.drop(BUCKET)
-        lines = (stored.where(F.col(BUCKET).isin(touched) & (F.col("batch") <= batch_id))
-                 .join(keys, ["vend_no", "check_no"], "left_semi"))
-        old = self.view.read(touched)
-        kept = old.join(keys.select(F.col("vend_no").alias("VendorNumber"),
-                                    F.col("check_no").alias("CheckNum")),
-                        ["VendorNumber", "CheckNum"], "left_anti")
-        merged = kept.unionByName(check_view_from_lines(lines))
-        return self.view.replace_buckets(merged, touched, batch_id)
+        """The newest batch that changed the view, or -1."""
+        newest = read_changes(self.spark, self.view_path, VIEW_SCHEMA).agg(F.max("batch")).first()[0]
+        return -1 if newest is None else newest
+
+    def apply(self, batch_id: int, ledger_rows: DataFrame) -> None:
+        """Merge one batch of raw ledger rows; batches are applied in the order of their numbers."""
+        paid = paid_ledger_lines(conform(ledger_rows), self.vendor, self.cutoff)
+        paid.write.mode("overwrite").parquet(f"{self.lines_path}/batch={batch_id}")
+        stored = read_changes(self.spark, self.lines_path, LINE_SCHEMA)
+        touched = stored.where(F.col("batch") == batch_id).select("vend_no", "check_no").distinct()
+        lines = stored.where(F.col("batch") <= batch_id).join(touched, ["vend_no", "check_no"], "left_semi")
+        check_view_from_lines(lines).write.mode("overwrite").parquet(f"{self.view_path}/batch={batch_id}")
 
     def apply_all(self, batches: Iterable[tuple[int, DataFrame]]) -> None:
-        """Apply batches in order, skipping those already recorded."""
         for batch_id, rows in batches:
             self.apply(batch_id, rows)
 
     def read(self) -> DataFrame:
-        return self.view.read()
+        return newest_rows(self.spark, self.view_path, VIEW_SCHEMA, VIEW_KEY, [F.desc("batch")]).drop("batch")

@@ -55,6 +55,13 @@ def test_check_view(ledger):
     }
 
 
+def test_a_list_key_with_many_dates(spark):
+    rows = [("V1", "VOID", T(2019, 1, 1) + dt.timedelta(days=i), "19", f"I{i % 50:02d}", "P", D(1), None, None) for i in range(2000)]
+    rows += [(None, "5", T(2019, 1, 1), "19", "I0", "P", D(1), None, None)]
+    got = purchasing.ap_checks(frame(spark, "transact", rows), frame(spark, "vendor", [("V1", "Acme")])).collect()
+    assert len(got) == 2000 and {r.InvoiceNum for r in got} == {",".join(f"I{i:02d}" for i in range(50))}
+
+
 def test_invoice_view(ledger):
     got = {(r.InvoiceNumber, r.FY, r.PONum): (r.CheckNum, r.CheckAmt)
            for r in purchasing.invoices(*ledger).collect()}

@@ -66,3 +66,9 @@ def test_scans_read_only_needed_columns(spark):
     plan = plan_of(purchasing.run_vendor_spend_by_year(spark, data_dir("sf0.01")))
     schema = re.search(r"ReadSchema: (struct<[^\n]*>)", plan).group(1)
     assert "invoice" not in schema and "key_orgn" not in schema
+
+
+def test_text_filters_reach_the_scan(spark):
+    """Trimmed text can't be pushed down, so the stored text is tested first."""
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(check_no,0\)", plan_of(purchasing.run_ap_checks(spark, data_dir("sf0.01"))))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(yr,19\)", plan_of(purchasing.run_purchase_orders(spark, data_dir("sf0.01"))))

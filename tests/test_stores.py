@@ -3,12 +3,11 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from backoffice.plans import audits, purchasing, views
-from backoffice.sources.bucketed import BucketedTable
+from backoffice.sources.changes import newest_rows
 from backoffice.sources.store import read_ledger_store, store_partition_counts, write_ledger_store
-from backoffice.sources.tables import SchemaMismatch, Sources, read_table
+from backoffice.sources.tables import SchemaMismatch, Sources, ddl_schema, read_table
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -107,20 +106,13 @@ def test_products_run_from_the_validated_load(spark):
     assert _same_bag(a, b)
 
 
-def test_bucketed_table_upserts_replays_and_empty_versions(spark):
-    from backoffice.sources.bucketed import BucketedTable
-    from backoffice.sources.tables import ddl_schema
-    root = tempfile.mkdtemp(prefix="bucketed-test-")
-    schema = ddl_schema("k string, v bigint")
-    table = BucketedTable(spark, root, ["k"], schema, buckets=4)
-    assert table.last_version() == -1 and table.read().count() == 0
-    assert table.upsert(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema), 0)
-    assert table.upsert(spark.createDataFrame([("a", 10), (None, 30)], schema), 1)
-    assert not table.upsert(spark.createDataFrame([("a", 99)], schema), 1)
-    assert table.upsert(spark.createDataFrame([], schema), 2)
-    assert table.has_version(2) and table.last_version() == 2
-    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(
-        [("a", 10), ("b", 2), (None, 30)], key=str)
+def test_newest_change_of_a_key_counts(spark, tmp_path):
+    schema, root = ddl_schema("k string, v bigint, n bigint"), f"{tmp_path}/log"
+    read = lambda: sorted(((r.k, r.v) for r in newest_rows(spark, root, schema, ["k"], [F.desc("n")]).collect()), key=str)
+    assert read() == []
+    for rows in ([("a", 1, 1), ("b", 2, 1), (None, 3, 1)], [("a", 10, 2), (None, 30, 2)], [("a", 10, 2)], []):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(root)
+    assert read() == [("a", 10), ("b", 2), (None, 30)]
 
 
 def test_rewriting_years_to_nothing_and_the_whole_store(spark, tmp_path):
@@ -134,15 +126,10 @@ def test_rewriting_years_to_nothing_and_the_whole_store(spark, tmp_path):
     assert read_ledger_store(spark, path).count() == ledger.where("yr = '19'").count()
 
 
-def test_unreadable_manifest_stops_the_upsert(spark, tmp_path, monkeypatch):
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    table = BucketedTable(spark, f"{tmp_path}/t", ["k"], schema, buckets=2)
-    table.upsert(spark.createDataFrame([(1, 1), (2, 2)], schema), 0)
-
+def test_unreadable_changes_are_no_empty_table(spark, tmp_path, monkeypatch):
     def fails(*args, **kwargs):
         raise OSError("store not reachable")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(type(spark.read), "json", fails)
-        table.upsert(spark.createDataFrame([(1, 5)], schema), 1)
-    assert table.read().count() == 2
+        patch.setattr(type(spark.read), "parquet", fails)
+        newest_rows(spark, f"{tmp_path}/log", ddl_schema("k string, n bigint"), ["k"], [F.desc("n")])
