@@ -6,10 +6,12 @@ character after up to ``ORDER`` others is interpolated with that after one fewer
 weighted by how many different characters have followed (Witten-Bell), down to
 single characters.  An address without a rule is judged by the difference of its
 two log-likelihoods per character.  The threshold is the one that best separates
-the examples.  Only DataFrame functions are used.
+a fifth of the examples, chosen by a hash, which the models don't learn from: they
+would look better on what they have learned.  Only DataFrame functions are used.
 
 URLs that are null or have no ``://`` have an empty host and path, and are judged by
-the model like others.  Without examples of both kinds, all the rest is allowed.
+the model like others.  Without examples of both kinds, all the rest is allowed; if only
+the fifth for the threshold lacks a kind, the likelier model decides.
 Every input row gives a row, repeated ones too; only ``page_id`` and ``url`` are read.
 """
 
@@ -77,31 +79,40 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
 
     # Each address is counted and scored once, however many pages have it.
     addresses = (parts.groupBy("host", "path").agg(F.first("decided").alias("decided"), F.count(F.lit(1)).alias("pages"))
+                 .withColumn("address", F.sha2(F.concat("host", "path"), 256))  # short, since it goes with every character
                  .withColumn("padded", F.concat(F.lit("\n" * ORDER), "host", "path", F.lit("\n"))))
     cut = F.transform(F.sequence(F.lit(1), F.length("padded") - ORDER), lambda i: F.substring("padded", i, F.lit(ORDER + 1)))
-    grams = addresses.select("host", "path", "decided", F.explode(cut).alias("gram"))
-    counted = grams.groupBy("gram").agg(F.count_if(F.col("decided") == "allow").alias("allowed"), F.count_if(F.col("decided") == "block").alias("blocked")).checkpoint()
-    ratios = grams.join(_model(counted), "gram").groupBy("host", "path").agg(F.avg("ratio").alias("ratio"))
-    scored = addresses.select("host", "path", "decided", "pages").join(ratios, ["host", "path"]).checkpoint()
+    grams = addresses.select("address", F.when(~_held_out(), F.col("decided")).alias("learned"), F.explode(cut).alias("gram"))
+    counted = grams.groupBy("gram").agg(F.count_if(F.col("learned") == "allow").alias("allowed"), F.count_if(F.col("learned") == "block").alias("blocked")).checkpoint()
+    ratios = grams.join(_model(counted), "gram").groupBy("address").agg(F.avg("ratio").alias("ratio"))
+    scored = addresses.select("address", "host", "path", "decided", "pages").join(ratios, "address").checkpoint()
 
     judged = F.when(F.col("ratio") >= _threshold(scored), "allow").otherwise("block")
     return (parts.join(scored.select("host", "path", "ratio"), ["host", "path"])
             .select("page_id", "host", "path", "rule", F.coalesce("decided", judged).alias("verdict"), "ratio"))
 
 
+def _held_out() -> Column:
+    """A fifth of all addresses, for the threshold."""
+    return F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
+
+
 def _threshold(scored: DataFrame) -> float:
-    """The ratio, in steps of 0.01, that leaves the largest share of examples on their right sides."""
-    steps = (scored.where("decided IS NOT NULL").groupBy(F.floor(F.col("ratio") * 100).alias("step"))
+    """The ratio, in steps of 0.01, that leaves the largest share of held-out examples on their right sides."""
+    examples = scored.where("decided IS NOT NULL")
+    if examples.agg(F.count_distinct("decided")).first()[0] < 2:
+        return float("-inf")
+    steps = (examples.where(_held_out()).groupBy(F.floor(F.col("ratio") * 100).alias("step"))
              .agg(F.count_if(F.col("decided") == "allow").alias("allowed"), F.count_if(F.col("decided") == "block").alias("blocked"))
              .orderBy("step").collect())  # a few thousand rows: log ratios per character are small numbers
     allowed, blocked = sum(r["allowed"] for r in steps), sum(r["blocked"] for r in steps)
     if not allowed or not blocked:
-        return float("-inf")
+        return 0.0
     best, threshold, right = 1.0, float("-inf"), 1.0  # all allowed
-    for row in steps:
+    for row, following in zip(steps, [*steps[1:], steps[-1]]):
         right += row["blocked"] / blocked - row["allowed"] / allowed
-        if right > best:
-            best, threshold = right, (row["step"] + 1) / 100
+        if right > best:  # halfway to the next examples
+            best, threshold = right, (row["step"] + 1 + max(row["step"] + 1, following["step"])) / 200
     return threshold
 
 
