@@ -9,14 +9,17 @@ class triples, which one pass over the corpus gathers; each update sums the task
 gradients, scaled by the expected counts.
 
 The words themselves then refine this distribution in three steps: by the word before
-the last (skip pairs), by the last word, and by both.  Each step gives the words seen
-in its context their discounted frequency and otherwise stays as close as it can to
-the step before, which is the distribution of largest entropy relative to that one.
-
-All counts cover the whole training part of the corpus and grow with it.  Documents
-are scored in batches: a batch sends the hashes of its words and n-grams, each once
-and with its count if it is learned from, in ranges of hashes.  Where the same range
-of all batches meets, the counts are summed and every batch gets its values back.
+the last (skip pairs), by the last word, and by both.  A context that was seen leaves
+the share ``LEFT`` to the step before and gives the rest to the words seen after it, by
+their frequency there.
+
+All counts cover the whole training part of the corpus and grow with it.  Texts are
+split once, in batches, and kept as word numbers.  A batch sends the hashes of its
+words and n-grams, each once and with its count if it is learned from, in ranges of
+hashes.  Where the same range of all batches meets, the counts are summed and every
+batch gets the sums back.  A frequent word's n-grams are spread over all ranges.
+N-grams are hashed to a few more bits than the number of training tokens has, so that
+under one in 200 shares its hash, and sent as differences.
 
 Missing text counts as empty and has the end of the text as its only token.  Every
 input row gives a row, repeated ones too; only ``doc_id`` and ``text`` are read.
@@ -25,6 +28,7 @@ input row gives a row, repeated ones too; only ``doc_id`` and ``text`` are read.
 from __future__ import annotations
 
 import pickle
+import struct
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -43,7 +47,8 @@ from backoffice.session import ensure_checkpoint_dir
 CLASSES = 128
 FREQUENT = 63  # classes 1 to 63; the others share 64 to 127
 FEATURES = 1 << 13
-WORD_BITS = np.uint64(26)  # of an n-gram's hash; the bits above are its context's
+LEFT = (0.98, 0.95, 0.5)  # for skip pairs, pairs and triples; best of a search on held-out text
+KINDS = 5  # of counts: words, words as skip contexts, skip pairs, pairs, triples
 BATCH_BYTES = 1 << 24
 
 
@@ -59,16 +64,16 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return distinct, places, rows
 
 
-def word_class(word: str, frequent: dict[str, int]) -> int:
-    return frequent.get(word) or 64 + crc32(word[-2:].encode()) % 64
+def letter_class(word: str) -> int:
+    return 64 + crc32(word[-2:].encode()) % 64
 
 
-def with_histories(places: np.ndarray, rows: np.ndarray, values: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
-    """For every token, ends of texts included: its row, the values of the two tokens before it, and its own; ends have 0."""
+def with_ends(places: np.ndarray, rows: np.ndarray, values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every token, ends of texts included: its row and its value; ends have 0."""
     at = np.concatenate([rows, np.arange(n)])
     order = np.argsort(at, kind="stable")
     row, now = at[order], np.concatenate([values[places], np.zeros(n, values.dtype)])[order]
-    return row, *histories_of(now), now
+    return row, now
 
 
 def histories_of(now: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,38 +85,49 @@ def histories_of(now: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before, last
 
 
-def class_triples(places: np.ndarray, rows: np.ndarray, classes: np.ndarray, n: int) -> np.ndarray:
-    """The class of every token after the two before it, as one number."""
-    _, before, last, now = with_histories(places, rows, classes, n)
-    return (before * CLASSES + last) * CLASSES + now
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return x ^ (x >> np.uint64(29))
 
 
-def feature_hashes(words: np.ndarray) -> list[np.ndarray]:
-    """For every token, from the hashes of all: the word, and the word after the one before the last, the last, and both."""
+def grouped(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the place of each key among them; sorts keys and positions as one number if they fit."""
+    position_bits = len(keys).bit_length()
+    if bits + position_bits > 64:
+        return np.unique(keys, return_inverse=True)
+    both = np.sort(keys << np.uint64(position_bits) | np.arange(len(keys), dtype=np.uint64))
+    ordered = both >> np.uint64(position_bits)
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(keys)]
+    places = np.empty(len(keys), np.int64)
+    places[both & np.uint64((1 << position_bits) - 1)] = np.cumsum(new) - 1
+    return ordered[new], places
+
+
+def features(hashes: np.ndarray, now: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each kind of count: the bits of its keys, the distinct keys in order, and the place of every token's key."""
+    keys, places = np.unique(hashes, return_inverse=True)
+    yield 64, keys, places[now]
+    words = hashes[now]
     before, last = histories_of(words)
-    contexts = [_mixed(before + np.uint64(1)), _mixed(last + np.uint64(2)), _mixed(_mixed(before + np.uint64(3)) + last)]
-    low = _mixed(words) >> (np.uint64(64) - WORD_BITS)
-    return [words, *((context >> WORD_BITS << WORD_BITS) | low for context in contexts)]
+    skipped, followed = _mixed(before + np.uint64(1)), _mixed(last + np.uint64(2))
+    both = _mixed(_mixed(before + np.uint64(3)) + last)
+    for keys in (skipped, _mixed(skipped + words), _mixed(followed + words), _mixed(both + words)):
+        yield bits, *grouped(_mixed(keys) >> np.uint64(64 - bits), bits)
 
 
-def refinement(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For distinct sorted n-grams and their counts: the discounted frequency in the context, and the share left to the step before.
+def to_bytes(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed planes: all lowest bytes, then the next ones, as many as the largest number has."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
+    return struct.pack("<BQ", width, len(values)) + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
-    The discount follows from how many n-grams occur once and twice.
-    """
-    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-    discount = min(0.95, max(0.1, once / max(1, once + 2 * twice)))
-    contexts = hashes >> WORD_BITS
-    starts = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
-    sizes = np.diff(starts, append=len(hashes))
-    total, kinds = np.add.reduceat(counts, starts), np.add.reduceat((counts > 0).astype(np.int64), starts)
-    left = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-    return np.maximum(counts - discount, 0) / np.repeat(np.maximum(total, 1), sizes), np.repeat(left, sizes)
+
+def from_bytes(data: bytes) -> np.ndarray:
+    width, n = struct.unpack_from("<BQ", data)
+    planes = np.zeros((n, 8), np.uint8)
+    if n:
+        planes[:, :width] = np.frombuffer(pa.decompress(data[9:], width * n, codec="zstd", asbytes=True), np.uint8).reshape(width, n).T
+    return planes.view("<u8").ravel()
 
 
 def active_features(histories: np.ndarray) -> np.ndarray:
@@ -178,11 +194,6 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
             yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
 
 
-def _one_row(batch: int, part: int, first: bytes, left: bytes | None) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([batch]), pa.array([part]), pa.array([first], pa.binary()), pa.array([left], pa.binary())],
-                                      ["batch", "part", "first", "left"])
-
-
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -192,116 +203,123 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = docs.where(~F.col("held_out")).select("text")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Batches of texts as word numbers, 0 for the end of a text, with the hash and the letter class of every word."""
+        number = TaskContext.get().partitionId() << 32
+        for whole in batches:
+            lengths = pc.binary_length(whole.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+            group = np.cumsum(lengths, dtype=np.int64) // BATCH_BYTES
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(whole)]):
+                some = whole.slice(start, end - start)
+                distinct, places, rows = split_words(some.column("text"))
+                hashes = np.array([0, *(xxhash.xxh64_intdigest(w) for w in distinct)], np.uint64)
+                classes = np.array([0, *(letter_class(w) for w in distinct)], np.uint8)
+                row, now = with_ends(places, rows, np.arange(1, len(hashes), dtype=np.uint32), len(some))
+                held = some.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+                texts = pickle.dumps([some.column("doc_id").to_pylist(), held, np.bincount(row, minlength=len(some)), to_bytes(now), hashes, classes])
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([texts], pa.binary())], ["batch", "texts"])
+                number += 1
+
+    texts = docs.mapInArrow(split, "batch long, texts binary").checkpoint()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct, places, _ = split_words(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array([*distinct, " "], pa.string()), pa.array([*np.bincount(places, minlength=len(distinct)), len(batch)], pa.int64())],
-                                             ["word", "n"])
+        for row in _rows(batches):
+            _, held, n_tokens, now, hashes, classes = pickle.loads(row["texts"])
+            n = np.bincount(from_bytes(now).astype(np.int64)[np.repeat(~held, n_tokens)], minlength=len(hashes))
+            seen = n > 0
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[seen].view(np.int64)), pa.array(classes[seen].astype(np.int32)), pa.array(n[seen])], ["word", "class", "n"])
 
-    # The end of a text is counted as the word " ".
-    counts = training.mapInArrow(counted, "word string, n long").where("n > 0").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    counts = texts.mapInArrow(counted, "word long, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n")).checkpoint()
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.where("word <> ' '").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = {row["word"]: number for number, row in enumerate(top, 1)}
+    frequent = [row["word"] for row in counts.where("class > 0").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    bits = min(64, 8 + max(24, int(tokens).bit_length()))
+
+    def with_frequent(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Classes of words, the most frequent ones' own included."""
+        classes = classes.astype(np.int64)
+        for number, word in enumerate(frequent, 1):
+            classes[hashes.view(np.int64) == word] = number
+        classes[0] = 0
+        return classes
 
     def triples_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES**3, np.int64)
-        for batch in batches:
-            distinct, places, rows = split_words(batch.column("text"))
-            classes = np.array([word_class(w, frequent) for w in distinct], np.int64)
-            total += np.bincount(class_triples(places, rows, classes, len(batch)), minlength=CLASSES**3)
+        for row in _rows(batches):
+            _, held, n_tokens, now, hashes, classes = pickle.loads(row["texts"])
+            own = with_frequent(hashes, classes)[from_bytes(now)]
+            before, last = histories_of(own)
+            triples = (before * CLASSES + last) * CLASSES + own
+            total += np.bincount(triples[np.repeat(~held, n_tokens)], minlength=CLASSES**3)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["triple", "n"])
 
-    triples = (training.mapInArrow(triples_of, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
+    triples = (texts.mapInArrow(triples_of, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
                .repartition(8, F.floor(F.col("triple") / CLASSES)).checkpoint())
     weights = spark.sparkContext.broadcast(train_classes(triples))
 
     # Words within their class; a class keeps one count for words it has not seen.
-    rare = F.lit(64) + F.crc32(F.right("word", F.lit(2))) % 64
-    sizes = dict.fromkeys(range(64, CLASSES), (0, 0)) | {
-        r["c"]: (r["n"], r["kinds"]) for r in counts.where(~F.col("word").isin([" ", *frequent])).groupBy(rare.alias("c")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect()}
     class_total = np.ones(CLASSES)
-    for c, (n, k) in sizes.items():
-        class_total[c] = n + k + 1
+    for row in counts.where((F.col("class") > 0) & ~F.col("word").isin(frequent)).groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect():
+        class_total[row["class"]] += row["n"] + row["kinds"]
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 + size // BATCH_BYTES
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each batch's own columns and words, as range -1, and its hashes with their training counts by range."""
-        number = TaskContext.get().partitionId() << 32
-        edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
-        for whole in batches:
-            lengths = pc.binary_length(whole.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
-            group = np.cumsum(lengths, dtype=np.int64) // BATCH_BYTES
-            starts = np.flatnonzero(np.diff(group, prepend=-1))
-            for start, end in zip(starts, [*starts[1:], len(whole)]):
-                some = whole.slice(start, end - start)
-                distinct, places, rows = split_words(some.column("text"))
-                hashes = np.array([0, *(xxhash.xxh64_intdigest(w) for w in distinct)], np.uint64)
-                classes = np.array([0, *(word_class(w, frequent) for w in distinct)], np.uint8)
-                row, _, _, now = with_histories(places, rows, np.arange(1, len(hashes), dtype=np.uint32), len(some))
-                held = some.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-                own = pickle.dumps([some.column("doc_id").to_pylist(), held, np.bincount(row, minlength=len(some)), now, hashes, classes])
-                found = [(-1, own, None)]
-                for kind, keys in enumerate(feature_hashes(hashes[now])):
-                    keys, position = np.unique(keys, return_inverse=True)
-                    n = np.bincount(position, ~held[row], len(keys)).astype("<u4")
-                    cuts = np.searchsorted(keys, edges)
-                    found += [(kind * ranges + i, k.tobytes(), c.tobytes()) for i, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(n, cuts))) if len(k)]
-                for part, keys, n in found:
-                    yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([part]), pa.array([keys], pa.binary()), pa.array([n], pa.binary())],
-                                                     ["batch", "part", "hashes", "counts"])
-                number += 1
+        """The hashes of each batch with their training counts, by kind and range."""
+        for row in _rows(batches):
+            _, held, n_tokens, now, hashes, _ = pickle.loads(row["texts"])
+            learned = np.repeat(~held, n_tokens)
+            for kind, (width, keys, places) in enumerate(features(hashes, from_bytes(now), bits)):
+                n = np.bincount(places, learned, len(keys)).astype(np.int64)
+                edges = np.array([(i << width) // ranges for i in range(1, ranges)], np.uint64)
+                cuts = np.searchsorted(keys, edges)
+                parts = [(kind * ranges + i, to_bytes(np.diff(k, prepend=np.uint64(0))), to_bytes(c))
+                         for i, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(n, cuts))) if len(k)]
+                part, k, c = zip(*parts)
+                yield pa.RecordBatch.from_arrays([pa.array([row["batch"]] * len(part)), pa.array(part, pa.int64()), pa.array(k, pa.binary()), pa.array(c, pa.binary())],
+                                                 ["batch", "part", "hashes", "counts"])
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For every hash a batch sent: the word's count, or the n-gram's frequency and the share left."""
+        """The sum over all batches for every hash a batch sent."""
         for part, rows in groupby(_rows(batches), itemgetter("part")):
-            if part < 0:
-                for row in rows:
-                    yield _one_row(row["batch"], part, row["hashes"], None)
-                continue
-            numbers, hashes, counts = zip(*((r["batch"], np.frombuffer(r["hashes"], "<u8"), np.frombuffer(r["counts"], "<u4")) for r in rows))
+            numbers, hashes, counts = zip(*((r["batch"], np.cumsum(from_bytes(r["hashes"]), dtype=np.uint64), from_bytes(r["counts"])) for r in rows))
             cuts = np.cumsum([len(h) for h in hashes])[:-1]
-            keys, position = np.unique(np.concatenate(hashes), return_inverse=True)
-            n = np.bincount(position, np.concatenate(counts), len(keys)).astype(np.int64)
-            first, left = (n, None) if part < ranges else refinement(keys, n)
-            firsts = np.split(first.astype("<i8" if part < ranges else "<f4")[position], cuts)
-            lefts = np.split(left.astype("<f4")[position], cuts) if left is not None else [None] * len(firsts)
-            for number, x, y in zip(numbers, firsts, lefts):
-                yield _one_row(number, part, x.tobytes(), None if y is None else y.tobytes())
+            keys, places = grouped(np.concatenate(hashes), 64 if part < ranges else bits)
+            sums = np.bincount(places, np.concatenate(counts), len(keys)).astype(np.int64)
+            for number, own in zip(numbers, np.split(places, cuts)):
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([part]), pa.array([to_bytes(sums[own])], pa.binary())], ["batch", "part", "texts"])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         histories = np.arange(CLASSES**2)
         chances = np.concatenate([class_chances(h, weights.value) for h in np.split(histories, 64)]).astype(np.float32).ravel()
         for _, rows in groupby(_rows(batches), itemgetter("batch")):
-            doc_ids, held, n_tokens, now, hashes, classes = pickle.loads(next(rows)["first"])
-            values: list[list[list[bytes]]] = [[[], []] for _ in range(4)]
+            doc_ids, held, n_tokens, now, hashes, classes = pickle.loads(next(rows)["texts"])
+            now = from_bytes(now)
+            sums: list[list[np.ndarray]] = [[] for _ in range(KINDS)]
             for row in rows:
-                for value, kept in zip((row["first"], row["left"]), values[row["part"] // ranges]):
-                    kept.append(value)
-            own_class = classes[now].astype(np.int64)
-            before, last = histories_of(own_class)
-            chance = chances[(before * CLASSES + last) * CLASSES + own_class].astype(np.float64)
-            for kind, keys in enumerate(feature_hashes(hashes[now])):
-                position = np.unique(keys, return_inverse=True)[1]
-                first, left = values[kind]
-                if kind == 0:
-                    n = np.frombuffer(b"".join(first), "<i8")[position]
-                    chance *= np.where(own_class < 64, 1.0, (n + 1) / class_total[own_class])
-                else:
-                    chance = np.frombuffer(b"".join(first), "<f4")[position] + np.frombuffer(b"".join(left), "<f4")[position] * chance
+                sums[row["part"] // ranges].append(from_bytes(row["texts"]))
+            n, skips, *found = (np.concatenate(kept).astype(np.float64)[places] for kept, (_, _, places) in zip(sums, features(hashes, now, bits)))
+            own = with_frequent(hashes, classes)[now]
+            before, last = histories_of(own)
+            chance = chances[(before * CLASSES + last) * CLASSES + own] * np.where(own < 64, 1.0, (n + 1) / class_total[own])
+            # A pair's context was counted as a word, a triple's as a pair; texts start after an end.
+            ends = n[now == 0][0]
+            start = np.concatenate([[True], now[:-1] == 0])
+            contexts = [skips, *(np.where(start, ends, np.roll(x, 1)) for x in (n, found[1]))]
+            for left, seen, context in zip(LEFT, found, contexts):
+                chance = np.where(context > 0, (1 - left) * seen / np.maximum(context, 1) + left * chance, chance)
             row = np.repeat(np.arange(len(n_tokens)), n_tokens)
-            sums = [np.bincount(row, x, len(n_tokens)) for x in (n > 0, np.log10((n + 1) / (tokens + kinds + 1)), np.log10(chance))]
-            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(held), pa.array(n_tokens, pa.int64()), pa.array(sums[0].astype(np.int64)),
-                                              pa.array(np.full(len(held), tokens, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+            known, base, score = (np.bincount(row, x, len(n_tokens)) for x in (n > 0, np.log10((n + 1) / (tokens + kinds + 1)), np.log10(chance)))
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(held), pa.array(n_tokens, pa.int64()), pa.array(known.astype(np.int64)),
+                                              pa.array(np.full(len(held), tokens, np.int64)), pa.array(base), pa.array(score)],
                                              ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return (docs.mapInArrow(sent, "batch long, part long, hashes binary, counts binary")
-            .repartition("part", F.when(F.col("part") < 0, F.col("batch"))).sortWithinPartitions("part")
-            .mapInArrow(answered, "batch long, part long, first binary, left binary")
+    sums = (texts.mapInArrow(sent, "batch long, part long, hashes binary, counts binary")
+            .repartition("part").sortWithinPartitions("part")
+            .mapInArrow(answered, "batch long, part long, texts binary"))
+    return (texts.select("batch", F.lit(-1).cast("long").alias("part"), "texts").unionByName(sums)
             .repartition("batch").sortWithinPartitions("batch", "part")
             .mapInArrow(scored, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 

@@ -245,11 +245,43 @@ def test_language_model_knows_which_word_follows_which(spark):
     assert score[40] > score[41] + 40
 
 
-def test_ngram_refinement_shares_out_all_probability():
-    contexts = np.repeat(np.arange(5, dtype=np.uint64), 4) << language_model.WORD_BITS
-    hashes = contexts + np.tile(np.arange(4, dtype=np.uint64), 5)
-    seen, left = language_model.refinement(hashes, np.array([1, 2, 0, 0, 1, 1, 1, 1, 0, 0, 0, 0, 9, 0, 1, 0, 2, 2, 2, 2]))
-    assert seen.reshape(5, 4).sum(1) + left[::4] == pytest.approx(np.ones(5))
+def test_language_model_scores_equal_plain_counts(spark):
+    """Made-up texts; every n-gram is counted in dictionaries and only the class model is the library's own."""
+    rng = np.random.default_rng(8)
+    texts = [" ".join(rng.choice(["red", "blue", "green", "sand", "stone"], rng.integers(0, 9))) for _ in range(60)] + ["red unseen blue", ""]
+    tokens = [[*t.split(), ""] for t in texts]
+    grams = [(i, before if last else "", last, now) for i, ws in enumerate(tokens) for before, last, now in zip(["", "", *ws], ["", *ws], ws)]
+    learned = [g[1:] for g in grams if g[0] < 50]
+    count = lambda *at: Counter(tuple(g[i] for i in at) for g in learned)
+    words = count(2)
+    # The most frequent words have classes of their own, numbered by count and then by hash.
+    hashed = lambda w: int(np.uint64(xxhash.xxh64_intdigest(w)).astype(np.int64))
+    ranked = sorted((w for w, in words if w), key=lambda w: (-words[w,], hashed(w)))
+    number = {"": 0, "unseen": language_model.letter_class("unseen")} | {w: i for i, w in enumerate(ranked, 1)}
+    history = lambda before, last: number[before] * language_model.CLASSES + number[last]
+    triples = Counter(history(b, l) * language_model.CLASSES + number[w] for b, l, w in learned)
+    weights = language_model.train_classes(spark.createDataFrame(list(triples.items()), "triple long, n long"))
+    expected = Counter()
+    for i, before, last, now in grams:
+        chance = language_model.class_chances(np.array([history(before, last)]), weights)[0, number[now]]
+        for left, context in zip(language_model.LEFT, ([0], [1], [0, 1])):
+            of = (before, last, now)
+            total = count(*context)[tuple(of[j] for j in context)]
+            if total:
+                chance = (1 - left) * count(*context, 2)[(*(of[j] for j in context), now)] / total + left * chance
+        expected[i] += log10(chance)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    for row in language_model.score_documents(docs, F.col("doc_id") >= 50).collect():
+        assert row.score == pytest.approx(expected[row.doc_id], rel=1e-3)
+
+
+def test_numbers_survive_packing():
+    for values in ([], [0], [3, 0, 255], [2**63, 1, 2**64 - 1], list(range(70000))):
+        assert language_model.from_bytes(language_model.to_bytes(np.array(values, np.uint64))).tolist() == values
+    keys = np.array([5, 3, 5, 0, 3], np.uint64)
+    for bits in (3, 64):
+        distinct, places = language_model.grouped(keys, bits)
+        assert distinct.tolist() == [0, 3, 5] and places.tolist() == [2, 1, 2, 0, 1]
 
 
 def test_toxicity_sees_through_disguise(spark, none):
