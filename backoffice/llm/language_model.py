@@ -19,7 +19,7 @@ words and n-grams, each once and with its count if it is learned from, in ranges
 hashes.  Where the same range of all batches meets, the counts are summed and every
 batch gets the sums back.  A frequent word's n-grams are spread over all ranges.
 N-grams are hashed to a few more bits than the number of training tokens has, so that
-under one in 200 shares its hash, and sent as differences.
+about one in 64 shares its hash at most, and sent as differences.
 
 Missing text counts as empty and has the end of the text as its only token.  Every
 input row gives a row, repeated ones too; only ``doc_id`` and ``text`` are read.
@@ -49,7 +49,7 @@ FREQUENT = 63  # classes 1 to 63; the others share 64 to 127
 FEATURES = 1 << 13
 LEFT = (0.98, 0.95, 0.5)  # for skip pairs, pairs and triples; best of a search on held-out text
 KINDS = 5  # of counts: words, words as skip contexts, skip pairs, pairs, triples
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 23
 
 
 def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -109,10 +109,9 @@ def features(hashes: np.ndarray, now: np.ndarray, bits: int) -> Iterator[tuple[i
     yield 64, keys, places[now]
     words = hashes[now]
     before, last = histories_of(words)
-    skipped, followed = _mixed(before + np.uint64(1)), _mixed(last + np.uint64(2))
-    both = _mixed(_mixed(before + np.uint64(3)) + last)
-    for keys in (skipped, _mixed(skipped + words), _mixed(followed + words), _mixed(both + words)):
-        yield bits, *grouped(_mixed(keys) >> np.uint64(64 - bits), bits)
+    for keys in (lambda: before + np.uint64(1), lambda: _mixed(before + np.uint64(2)) + words, lambda: _mixed(last + np.uint64(3)) + words,
+                 lambda: _mixed(_mixed(before + np.uint64(4)) + last) + words):  # one at a time, to save memory
+        yield bits, *grouped(_mixed(_mixed(keys())) >> np.uint64(64 - bits), bits)
 
 
 def to_bytes(values: np.ndarray) -> bytes:
@@ -231,10 +230,36 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             seen = n > 0
             yield pa.RecordBatch.from_arrays([pa.array(hashes[seen].view(np.int64)), pa.array(classes[seen].astype(np.int32)), pa.array(n[seen])], ["word", "class", "n"])
 
-    counts = texts.mapInArrow(counted, "word long, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n")).checkpoint()
-    tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = [row["word"] for row in counts.where("class > 0").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    bits = min(64, 8 + max(24, int(tokens).bit_length()))
+    def summed_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of a partition of words: tokens and kinds of every class, and the most frequent words."""
+        n, kinds, top = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64), []
+        for batch in batches:
+            of, count = batch.column("class").to_numpy(), batch.column("n").to_numpy()
+            np.add.at(n, of, count)
+            kinds += np.bincount(of, minlength=CLASSES)
+            some = np.flatnonzero(of > 0)
+            if len(some) > FREQUENT:
+                least = np.partition(count[some], -FREQUENT)[-FREQUENT]
+                some = some[count[some] >= least]
+            found = zip((-count[some]).tolist(), batch.column("word").to_numpy()[some].tolist(), of[some].tolist())
+            top = sorted([*top, *found])[:FREQUENT]
+        rows = [(None, c, int(n[c]), int(kinds[c])) for c in np.flatnonzero(kinds).tolist()] + [(word, c, -less, 1) for less, word, c in top]
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))] if rows else
+                                         [pa.array([], t) for t in (pa.int64(), pa.int32(), pa.int64(), pa.int64())], ["word", "class", "n", "kinds"])
+
+    # Up to 128 rows per partition.
+    found = (texts.mapInArrow(counted, "word long, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+             .mapInArrow(summed_up, "word long, class int, n long, kinds long").collect())
+    classes_of = [r for r in found if r["word"] is None]
+    tokens, kinds = sum(r["n"] for r in classes_of), sum(r["kinds"] for r in classes_of)
+    top = sorted((r for r in found if r["word"] is not None), key=lambda r: (-r["n"], r["word"]))[:FREQUENT]
+    frequent = [r["word"] for r in top]
+    # Words within their class; a class keeps one count for words it has not seen.
+    class_total = np.ones(CLASSES)
+    for sign, rows in ((1, classes_of), (-1, top)):
+        for r in rows:
+            class_total[r["class"]] += sign * (r["n"] + r["kinds"])
+    bits = min(64, 6 + max(24, int(tokens).bit_length()))
 
     def with_frequent(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Classes of words, the most frequent ones' own included."""
@@ -252,17 +277,21 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             before, last = histories_of(own)
             triples = (before * CLASSES + last) * CLASSES + own
             total += np.bincount(triples[np.repeat(~held, n_tokens)], minlength=CLASSES**3)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["triple", "n"])
+        parts = [to_bytes(part) for part in np.split(total, 8)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(8), pa.int64()), pa.array(parts, pa.binary())], ["part", "counts"])
 
-    triples = (texts.mapInArrow(triples_of, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
-               .repartition(8, F.floor(F.col("triple") / CLASSES)).checkpoint())
+    def triples_summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in groupby(_rows(batches), itemgetter("part")):
+            total = np.zeros(CLASSES**3 // 8, np.int64)
+            for row in rows:
+                total += from_bytes(row["counts"]).astype(np.int64)
+            seen = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(seen + part * len(total)), pa.array(total[seen])], ["triple", "n"])
+
+    triples = (texts.mapInArrow(triples_of, "part long, counts binary").repartition(8, "part").sortWithinPartitions("part")
+               .mapInArrow(triples_summed, "triple long, n long").repartition(8, F.floor(F.col("triple") / CLASSES)).checkpoint())
     weights = spark.sparkContext.broadcast(train_classes(triples))
 
-    # Words within their class; a class keeps one count for words it has not seen.
-    class_total = np.ones(CLASSES)
-    for row in counts.where((F.col("class") > 0) & ~F.col("word").isin(frequent)).groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect():
-        class_total[row["class"]] += row["n"] + row["kinds"]
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 + size // BATCH_BYTES
 
