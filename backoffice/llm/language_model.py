@@ -8,8 +8,8 @@ within its class by its smoothed frequency.  The class model is trained on count
 class triples, which one pass over the corpus gathers; each update sums the tasks'
 gradients, scaled by the expected counts.
 
-The words themselves then refine this distribution in three steps: by the word before
-the last (skip pairs), by the last word, and by both.  A context that was seen leaves
+The words themselves then refine this distribution in two steps: by the last word, and by
+the last two.  A context that was seen leaves
 the share ``LEFT`` to the step before and gives the rest to the words seen after it, by
 their frequency there.
 
@@ -47,8 +47,8 @@ from backoffice.session import ensure_checkpoint_dir
 CLASSES = 128
 FREQUENT = 63  # classes 1 to 63; the others share 64 to 127
 FEATURES = 1 << 13
-LEFT = (0.98, 0.95, 0.5)  # for skip pairs, pairs and triples; best of a search on held-out text
-KINDS = 5  # of counts: words, words as skip contexts, skip pairs, pairs, triples
+LEFT = (0.95, 0.5)  # for pairs and triples; best of a search on held-out text
+KINDS = 3  # of counts: words, pairs, triples
 BATCH_BYTES = 1 << 23
 
 
@@ -104,13 +104,11 @@ def grouped(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def features(hashes: np.ndarray, now: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each kind of count: the bits of its keys, the distinct keys in order, and the place of every token's key."""
-    keys, places = np.unique(hashes, return_inverse=True)
-    yield 64, keys, places[now]
+    """For each kind of count: the bits of its keys, the keys in order, and the place of every token's key."""
+    yield 64, hashes, now
     words = hashes[now]
     before, last = histories_of(words)
-    for keys in (lambda: before + np.uint64(1), lambda: _mixed(before + np.uint64(2)) + words, lambda: _mixed(last + np.uint64(3)) + words,
-                 lambda: _mixed(_mixed(before + np.uint64(4)) + last) + words):  # one at a time, to save memory
+    for keys in (lambda: _mixed(last + np.uint64(1)) + words, lambda: _mixed(_mixed(before + np.uint64(2)) + last) + words):  # one at a time, to save memory
         yield bits, *grouped(_mixed(_mixed(keys())) >> np.uint64(64 - bits), bits)
 
 
@@ -129,6 +127,12 @@ def from_bytes(data: bytes) -> np.ndarray:
     return planes.view("<u8").ravel()
 
 
+def load_texts(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a batch: document ids, which are held out, their tokens, all word numbers, and the words' hashes in order and letter classes."""
+    doc_ids, held, n_tokens, now, hashes, classes = pickle.loads(data)
+    return doc_ids, held, n_tokens, from_bytes(now).astype(np.int64), np.cumsum(from_bytes(hashes), dtype=np.uint64), classes
+
+
 def active_features(histories: np.ndarray) -> np.ndarray:
     """Feature numbers of class pairs: none, the last class, the class before it, and both hashed."""
     before, last = histories // CLASSES, histories % CLASSES
@@ -213,42 +217,57 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             for start, end in zip(starts, [*starts[1:], len(whole)]):
                 some = whole.slice(start, end - start)
                 distinct, places, rows = split_words(some.column("text"))
-                hashes = np.array([0, *(xxhash.xxh64_intdigest(w) for w in distinct)], np.uint64)
-                classes = np.array([0, *(letter_class(w) for w in distinct)], np.uint8)
-                row, now = with_ends(places, rows, np.arange(1, len(hashes), dtype=np.uint32), len(some))
+                hashes = np.array([xxhash.xxh64_intdigest(w) for w in distinct], np.uint64)
+                order = np.argsort(hashes)
+                numbers = np.empty(len(order), np.int64)
+                numbers[order] = np.arange(1, len(order) + 1)
+                hashes = np.concatenate([np.zeros(1, np.uint64), hashes[order]])
+                classes = np.concatenate([[0], np.array([letter_class(w) for w in distinct], np.uint8)[order]]).astype(np.uint8)
+                row, now = with_ends(places, rows, numbers, len(some))
                 held = some.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-                texts = pickle.dumps([some.column("doc_id").to_pylist(), held, np.bincount(row, minlength=len(some)), to_bytes(now), hashes, classes])
+                texts = pickle.dumps([some.column("doc_id").to_pylist(), held, np.bincount(row, minlength=len(some)), to_bytes(now), to_bytes(np.diff(hashes, prepend=np.uint64(0))), classes])
                 yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([texts], pa.binary())], ["batch", "texts"])
                 number += 1
 
     texts = docs.mapInArrow(split, "batch long, texts binary").checkpoint()
 
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = 1 + size // BATCH_BYTES
+
+    def cut(keys: np.ndarray, width: int, *values: np.ndarray) -> Iterator[tuple[int, bytes, *tuple[bytes, ...]]]:
+        """Sorted keys and their values by range of keys, as bytes."""
+        cuts = np.searchsorted(keys, np.array([(i << width) // ranges for i in range(1, ranges)], np.uint64))
+        for i, (k, *others) in enumerate(zip(*(np.split(x, cuts) for x in (keys, *values)))):
+            if len(k):
+                yield i, to_bytes(np.diff(k, prepend=np.uint64(0))), *map(to_bytes, others)
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            _, held, n_tokens, now, hashes, classes = pickle.loads(row["texts"])
-            n = np.bincount(from_bytes(now).astype(np.int64)[np.repeat(~held, n_tokens)], minlength=len(hashes))
-            seen = n > 0
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[seen].view(np.int64)), pa.array(classes[seen].astype(np.int32)), pa.array(n[seen])], ["word", "class", "n"])
+            _, held, n_tokens, now, hashes, classes = load_texts(row["texts"])
+            n = np.bincount(now[np.repeat(~held, n_tokens)], minlength=len(hashes))
+            for part, *found in cut(hashes[n > 0], 64, classes[n > 0], n[n > 0]):
+                yield pa.RecordBatch.from_arrays([pa.array([part]), *(pa.array([x], pa.binary()) for x in found)], ["part", "hashes", "classes", "counts"])
 
     def summed_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of a partition of words: tokens and kinds of every class, and the most frequent words."""
         n, kinds, top = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64), []
-        for batch in batches:
-            of, count = batch.column("class").to_numpy(), batch.column("n").to_numpy()
-            np.add.at(n, of, count)
+        for _, rows in groupby(_rows(batches), itemgetter("part")):
+            hashes, classes, counts = (np.concatenate(x) for x in zip(*(
+                (np.cumsum(from_bytes(r["hashes"]), dtype=np.uint64), from_bytes(r["classes"]), from_bytes(r["counts"])) for r in rows)))
+            words, first, places = np.unique(hashes, return_index=True, return_inverse=True)
+            of, count = classes[first].astype(np.int64), np.bincount(places, counts).astype(np.int64)
+            n += np.bincount(of, count, CLASSES).astype(np.int64)
             kinds += np.bincount(of, minlength=CLASSES)
             some = np.flatnonzero(of > 0)
             if len(some) > FREQUENT:
-                least = np.partition(count[some], -FREQUENT)[-FREQUENT]
-                some = some[count[some] >= least]
-            found = zip((-count[some]).tolist(), batch.column("word").to_numpy()[some].tolist(), of[some].tolist())
-            top = sorted([*top, *found])[:FREQUENT]
+                some = some[count[some] >= np.partition(count[some], -FREQUENT)[-FREQUENT]]
+            top = sorted([*top, *zip((-count[some]).tolist(), words.view(np.int64)[some].tolist(), of[some].tolist())])[:FREQUENT]
         rows = [(None, c, int(n[c]), int(kinds[c])) for c in np.flatnonzero(kinds).tolist()] + [(word, c, -less, 1) for less, word, c in top]
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))] if rows else
-                                         [pa.array([], t) for t in (pa.int64(), pa.int32(), pa.int64(), pa.int64())], ["word", "class", "n", "kinds"])
+        for word, c, count, kind in rows:
+            yield pa.RecordBatch.from_arrays([pa.array([word], pa.int64()), pa.array([c], pa.int32()), pa.array([count]), pa.array([kind])], ["word", "class", "n", "kinds"])
 
-    # Up to 128 rows per partition.
-    found = (texts.mapInArrow(counted, "word long, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    # Up to 191 rows per partition.
+    found = (texts.mapInArrow(counted, "part long, hashes binary, classes binary, counts binary").repartition("part").sortWithinPartitions("part")
              .mapInArrow(summed_up, "word long, class int, n long, kinds long").collect())
     classes_of = [r for r in found if r["word"] is None]
     tokens, kinds = sum(r["n"] for r in classes_of), sum(r["kinds"] for r in classes_of)
@@ -272,8 +291,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     def triples_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES**3, np.int64)
         for row in _rows(batches):
-            _, held, n_tokens, now, hashes, classes = pickle.loads(row["texts"])
-            own = with_frequent(hashes, classes)[from_bytes(now)]
+            _, held, n_tokens, now, hashes, classes = load_texts(row["texts"])
+            own = with_frequent(hashes, classes)[now]
             before, last = histories_of(own)
             triples = (before * CLASSES + last) * CLASSES + own
             total += np.bincount(triples[np.repeat(~held, n_tokens)], minlength=CLASSES**3)
@@ -285,29 +304,27 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             total = np.zeros(CLASSES**3 // 8, np.int64)
             for row in rows:
                 total += from_bytes(row["counts"]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([to_bytes(total)], pa.binary())], ["part", "counts"])
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            total = from_bytes(row["counts"]).astype(np.int64)
             seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(seen + part * len(total)), pa.array(total[seen])], ["triple", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(seen + row["part"] * len(total)), pa.array(total[seen])], ["triple", "n"])
 
     triples = (texts.mapInArrow(triples_of, "part long, counts binary").repartition(8, "part").sortWithinPartitions("part")
-               .mapInArrow(triples_summed, "triple long, n long").repartition(8, F.floor(F.col("triple") / CLASSES)).checkpoint())
+               .mapInArrow(triples_summed, "part long, counts binary").repartitionByRange(8, "part").checkpoint().mapInArrow(unpacked, "triple long, n long"))
     weights = spark.sparkContext.broadcast(train_classes(triples))
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = 1 + size // BATCH_BYTES
-
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The hashes of each batch with their training counts, by kind and range."""
         for row in _rows(batches):
-            _, held, n_tokens, now, hashes, _ = pickle.loads(row["texts"])
+            _, held, n_tokens, now, hashes, _ = load_texts(row["texts"])
             learned = np.repeat(~held, n_tokens)
-            for kind, (width, keys, places) in enumerate(features(hashes, from_bytes(now), bits)):
+            for kind, (width, keys, places) in enumerate(features(hashes, now, bits)):
                 n = np.bincount(places, learned, len(keys)).astype(np.int64)
-                edges = np.array([(i << width) // ranges for i in range(1, ranges)], np.uint64)
-                cuts = np.searchsorted(keys, edges)
-                parts = [(kind * ranges + i, to_bytes(np.diff(k, prepend=np.uint64(0))), to_bytes(c))
-                         for i, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(n, cuts))) if len(k)]
-                part, k, c = zip(*parts)
-                yield pa.RecordBatch.from_arrays([pa.array([row["batch"]] * len(part)), pa.array(part, pa.int64()), pa.array(k, pa.binary()), pa.array(c, pa.binary())],
+                part, k, c = zip(*cut(keys, width, n))
+                yield pa.RecordBatch.from_arrays([pa.array([row["batch"]] * len(part)), pa.array([kind * ranges + i for i in part]), pa.array(k, pa.binary()), pa.array(c, pa.binary())],
                                                  ["batch", "part", "hashes", "counts"])
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,19 +341,18 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         histories = np.arange(CLASSES**2)
         chances = np.concatenate([class_chances(h, weights.value) for h in np.split(histories, 64)]).astype(np.float32).ravel()
         for _, rows in groupby(_rows(batches), itemgetter("batch")):
-            doc_ids, held, n_tokens, now, hashes, classes = pickle.loads(next(rows)["texts"])
-            now = from_bytes(now)
+            doc_ids, held, n_tokens, now, hashes, classes = load_texts(next(rows)["texts"])
             sums: list[list[np.ndarray]] = [[] for _ in range(KINDS)]
             for row in rows:
                 sums[row["part"] // ranges].append(from_bytes(row["texts"]))
-            n, skips, *found = (np.concatenate(kept).astype(np.float64)[places] for kept, (_, _, places) in zip(sums, features(hashes, now, bits)))
+            n, *found = (np.concatenate(kept).astype(np.float64)[places] for kept, (_, _, places) in zip(sums, features(hashes, now, bits)))
             own = with_frequent(hashes, classes)[now]
             before, last = histories_of(own)
             chance = chances[(before * CLASSES + last) * CLASSES + own] * np.where(own < 64, 1.0, (n + 1) / class_total[own])
             # A pair's context was counted as a word, a triple's as a pair; texts start after an end.
             ends = n[now == 0][0]
             start = np.concatenate([[True], now[:-1] == 0])
-            contexts = [skips, *(np.where(start, ends, np.roll(x, 1)) for x in (n, found[1]))]
+            contexts = [np.where(start, ends, np.roll(x, 1)) for x in (n, found[0])]
             for left, seen, context in zip(LEFT, found, contexts):
                 chance = np.where(context > 0, (1 - left) * seen / np.maximum(context, 1) + left * chance, chance)
             row = np.repeat(np.arange(len(n_tokens)), n_tokens)

@@ -264,7 +264,7 @@ def test_language_model_scores_equal_plain_counts(spark):
     expected = Counter()
     for i, before, last, now in grams:
         chance = language_model.class_chances(np.array([history(before, last)]), weights)[0, number[now]]
-        for left, context in zip(language_model.LEFT, ([0], [1], [0, 1])):
+        for left, context in zip(language_model.LEFT, ([1], [0, 1])):
             of = (before, last, now)
             total = count(*context)[tuple(of[j] for j in context)]
             if total:
