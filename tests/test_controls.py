@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from backoffice.plans import feed, feed_checks, masking, pay_audits, payment_terms, purchase_cycle
+from backoffice.plans import feed, feed_checks, masking, pay_audits, payment_terms, purchase_cycle, split_orders
 from backoffice.sources.tables import Sources, schema_of
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -16,6 +16,7 @@ from tests.conftest import data_dir
 T = dt.datetime
 CASES = [(payment_terms.run_vendor_payment_terms, payment_terms.VENDOR_PAYMENT_TERMS_SQL),
          (purchase_cycle.run_purchase_cycle_by_department, purchase_cycle.PURCHASE_CYCLE_BY_DEPARTMENT_SQL),
+         (split_orders.run_split_purchase_orders, split_orders.SPLIT_PURCHASE_ORDERS_SQL),
          (pay_audits.run_payroll_gross_to_ledger, pay_audits.PAYROLL_GROSS_TO_LEDGER_SQL),
          (pay_audits.run_unjustified_pay_checks, pay_audits.UNJUSTIFIED_PAY_CHECKS_SQL),
          (feed_checks.run_benefits_feed_rejects, feed_checks.BENEFITS_FEED_REJECTS_SQL)]
@@ -142,3 +143,17 @@ def test_plans_do_not_show_the_secret(spark):
         masked.explain("extended")
     key = masking.Mask(secret)._key
     assert "replaced" in plan.getvalue() and secret not in plan.getvalue() and key.hex() not in plan.getvalue().lower()
+
+
+def test_split_orders_count_by_calendar_day(spark):
+    orders = [("1", "20", "V", "D", T(2020, 1, 1, 23)), ("1", "20", "V", "D", T(2020, 1, 5)),  # repeated: the earliest date counts
+              ("2", "20", "V", "D", T(2020, 1, 8, 1)), ("3", "20", "V", "D", T(2020, 1, 9)), ("4", "20", "V", "D", T(2020, 1, 8, 9)),
+              ("5", "20", "V", "E", T(2020, 1, 8)), ("6", "20", None, "D", T(2020, 1, 8)), ("7", "20", "V", "D", None)]
+    purchase = spark.createDataFrame(orders, "po_no string, yr string, vend_no string, location string, po_date timestamp_ntz")
+    lines = [("1", "20", D(40)), ("1", "20", D(20)), ("1", "20", None), ("2", "20", D(40)), ("3", "20", D(50)), ("4", "20", D(100)),
+             ("5", "20", D(99)), ("6", "20", D(99)), ("7", "20", D(99)), ("2", "19", D(99))]
+    transact = spark.createDataFrame(lines, "enc_no string, yr string, trans_amt decimal(18,2)")
+    got = split_orders.split_purchase_orders(purchase, transact, limit=100).collect()
+    assert [(r.po_no, r.orders, r.window_amount) for r in got] == [("2", 2, D(100))]
+    got = split_orders.split_purchase_orders(purchase, transact, limit=90).collect()
+    assert sorted((r.po_no, r.orders, r.window_amount) for r in got) == [("2", 2, D(100)), ("3", 2, D(90))]
