@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from backoffice.plans import feed, feed_checks, masking, pay_audits, payment_terms, purchase_cycle, split_orders
+from backoffice.plans import feed, feed_checks, masking, pay_audits, pay_changes, payment_terms, purchase_cycle, split_orders
 from backoffice.sources.tables import Sources, schema_of
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -17,6 +17,7 @@ T = dt.datetime
 CASES = [(payment_terms.run_vendor_payment_terms, payment_terms.VENDOR_PAYMENT_TERMS_SQL),
          (purchase_cycle.run_purchase_cycle_by_department, purchase_cycle.PURCHASE_CYCLE_BY_DEPARTMENT_SQL),
          (split_orders.run_split_purchase_orders, split_orders.SPLIT_PURCHASE_ORDERS_SQL),
+         (pay_changes.run_pay_change_exceptions, pay_changes.PAY_CHANGE_EXCEPTIONS_SQL),
          (pay_audits.run_payroll_gross_to_ledger, pay_audits.PAYROLL_GROSS_TO_LEDGER_SQL),
          (pay_audits.run_unjustified_pay_checks, pay_audits.UNJUSTIFIED_PAY_CHECKS_SQL),
          (feed_checks.run_benefits_feed_rejects, feed_checks.BENEFITS_FEED_REJECTS_SQL)]
@@ -157,3 +158,14 @@ def test_split_orders_count_by_calendar_day(spark):
     assert [(r.po_no, r.orders, r.window_amount) for r in got] == [("2", 2, D(100))]
     got = split_orders.split_purchase_orders(purchase, transact, limit=90).collect()
     assert sorted((r.po_no, r.orders, r.window_amount) for r in got) == [("2", 2, D(100)), ("3", 2, D(90))]
+
+
+def test_pay_changes_compare_with_the_pay_day_before(spark):
+    headers = [(1, "a", T(2020, 1, 1)), (1, "a", T(2020, 1, 2)), (1, "b", T(2020, 1, 1, 9)), (1, "c", T(2020, 2, 1)),
+               (1, "d", T(2020, 3, 1)), (1, "e", T(2020, 4, 1)), (1, "f", T(2020, 5, 1)), (2, "a", T(2020, 2, 1))]
+    lines = [(1, "a", "001", D(60)), (1, "b", "001", D(40)), (1, "c", "001", D(150)),  # up by exactly half
+             (1, "d", "001", None), (1, "d", "002", D(9)),  # no pay day
+             (1, "e", "001", D(-10)), (1, "f", "001", D(-10)), (1, "f", "001", D(-10)), (2, "a", "001", D(7))]
+    got = pay_changes.pay_change_exceptions(spark.createDataFrame(headers, "empl_no long, check_no string, iss_date timestamp_ntz"),
+                                            spark.createDataFrame(lines, "empl_no long, check_no string, code string, amt decimal(18,2)"))
+    assert sorted((r.pay_day.month, r.pay, r.previous_day.month, r.previous_pay) for r in got.collect()) == [(4, D(-10), 2, D(150)), (5, D(-20), 4, D(-10))]
