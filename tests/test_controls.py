@@ -8,7 +8,8 @@ from decimal import Decimal as D
 
 import pytest
 
-from backoffice.plans import feed, feed_checks, masking, pay_audits, pay_changes, payment_terms, purchase_cycle, split_orders
+from backoffice.plans import (feed, feed_checks, masking, pay_audits, pay_changes, payables, payment_terms, purchase_cycle,
+                              split_orders)
 from backoffice.sources.tables import Sources, schema_of
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -18,6 +19,7 @@ CASES = [(payment_terms.run_vendor_payment_terms, payment_terms.VENDOR_PAYMENT_T
          (purchase_cycle.run_purchase_cycle_by_department, purchase_cycle.PURCHASE_CYCLE_BY_DEPARTMENT_SQL),
          (split_orders.run_split_purchase_orders, split_orders.SPLIT_PURCHASE_ORDERS_SQL),
          (pay_changes.run_pay_change_exceptions, pay_changes.PAY_CHANGE_EXCEPTIONS_SQL),
+         (payables.run_payables_by_month_end, payables.PAYABLES_BY_MONTH_END_SQL),
          (pay_audits.run_payroll_gross_to_ledger, pay_audits.PAYROLL_GROSS_TO_LEDGER_SQL),
          (pay_audits.run_unjustified_pay_checks, pay_audits.UNJUSTIFIED_PAY_CHECKS_SQL),
          (feed_checks.run_benefits_feed_rejects, feed_checks.BENEFITS_FEED_REJECTS_SQL)]
