@@ -10,8 +10,9 @@ the labelled documents.  The restored text is then scored.
 
 The score is a logistic regression on word beginnings, so that inflected and
 compound forms count like the words they start with.  The beginnings are those
-that toxic documents have most above others, so a text without any is clean.  Labels come from at most ``max_labelled``
-documents, chosen by a hash of their id; the language model counts all texts.
+that toxic documents have most above others, so a text without any is clean.  They are
+counted over all labelled documents, and Spark fits the regression to all of them; the
+character model counts all texts.
 
 Missing and empty texts get the score of a text without any sign of toxicity.
 Every input row gives a row, repeated ones too; documents without a label, or with
@@ -24,13 +25,18 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
-from math import log
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backoffice.session import new_run_id, shared_dir
+
 LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøœùúûüýÿß"
 # What a character may stand for besides itself
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -45,6 +51,8 @@ _TOKEN = re.compile(rf"[\w{_MARKS}]+")
 _DISGUISE = re.compile(rf"[0-9{_MARKS}]|([^\W\d_])\1\1")
 _LETTER = re.compile(r"[^\W\d_]")
 PREFIXES = range(3, 9)
+REGULARISATION = 1e-5
+ID_SLOTS = 1 << 26
 LONGEST_SPACED = 24  # letters of a word with gaps in it
 
 
@@ -146,7 +154,7 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def signs(text: str | None, model: CharacterModel, known: dict[str, tuple[str, ...]], wanted: dict[str, float] | None = None) -> set[str]:
+def signs(text: str | None, model: CharacterModel, known: dict[str, tuple[str, ...]], wanted: set[str] | None = None) -> set[str]:
     """The beginnings of all words of the restored text, or those of them that are wanted.
 
     ``known`` remembers the beginnings for each word as it was written.
@@ -166,24 +174,44 @@ def signs(text: str | None, model: CharacterModel, known: dict[str, tuple[str, .
     return found
 
 
-def fit(rows: list[tuple[list[int], int]], size: int, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression on sets of sign numbers; both labels weigh the same in total."""
-    labels = np.array([label for _, label in rows], np.float64)
-    row = np.repeat(np.arange(len(rows)), [len(s) for s, _ in rows])
-    sign = np.array([x for s, _ in rows for x in s], np.int64)
-    weight = np.where(labels == 1, 0.5 / max(1, labels.sum()), 0.5 / max(1, (1 - labels).sum()))
-    weights, bias, speed, speed_bias = np.zeros(size), 0.0, np.zeros(size), 0.0
-    for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[sign], len(rows)) + bias, -30, 30)))
-        error = (chance - labels) * weight
-        speed = 0.9 * speed - 4 * (np.bincount(sign, error[row], size) + 1e-5 * weights)
-        speed_bias = 0.9 * speed_bias - error.sum()
-        weights, bias = weights + speed, bias + speed_bias
-    return weights, bias
-
-
-def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column | None = None,
-                   max_labelled: int = 20_000, max_signs: int = 2_000) -> DataFrame:
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of labelled documents, with their labels.
+
+    A bitmap of hashed ids, 8 MB at most, leaves out nearly all other documents before
+    the join, so that their rows are not exchanged.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)) + 1
+    bitmaps = (labels.where("doc_id IS NOT NULL").groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.expr("shiftright(byte, cast(place % 8 AS int)) & 1 = 1")
+    return (docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), "bucket")
+            .select(*docs.columns, byte.alias("byte"), place.alias("place")).where(marked)
+            .select(*docs.columns).join(labels, "doc_id"))
+
+
+def best_signs(labelled: DataFrame, toxic_rows: int, clean_rows: int, model: CharacterModel, most: int) -> list[str]:
+    """The beginnings whose share among toxic documents is most above that among clean ones."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[str, ...]] = {}
+        for batch in batches:
+            found = Counter(), Counter()
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                found[toxic].update(signs(text, model, known))
+            for toxic, counts in enumerate(found):
+                yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array([toxic] * len(counts), pa.int32()),
+                                                  pa.array(list(counts.values()), pa.int64())], ["sign", "toxic", "n"])
+
+    share = lambda toxic, rows: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0)) / max(1, rows)
+    best = (labelled.select("text", "toxic").mapInArrow(counted, "sign string, toxic int, n long").groupBy("sign")
+            .agg(share(1, toxic_rows).alias("in_toxic"), share(0, clean_rows).alias("in_clean"))
+            .where("in_toxic > in_clean").orderBy(F.desc(F.sqrt("in_toxic") - F.sqrt("in_clean")), "sign").limit(most))
+    return [row["sign"] for row in best.select("sign").collect()]
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column | None = None, max_signs: int = 2_000) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Rows for which ``held_out``
@@ -191,38 +219,34 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column | None =
     """
     held_out = F.coalesce(held_out if held_out is not None else F.lit(False), F.lit(False))
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    chosen = (labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)").where(~held_out)
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+    labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)").where(~held_out)
+    spark, folder = docs.sparkSession, shared_dir(docs.sparkSession, "toxicity", new_run_id())
+    with_labels(docs, labels).select("text", "toxic").write.parquet(f"{folder}/labelled")
+    labelled = spark.read.parquet(f"{folder}/labelled")
+    toxic_rows, clean_rows = (n or 0 for n in labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())
 
-    model = CharacterModel(letter_counts(docs), word_counts(docs.join(F.broadcast(chosen), "doc_id")))
+    model = CharacterModel(letter_counts(docs), word_counts(labelled))
+    wanted = best_signs(labelled, toxic_rows, clean_rows, model, max_signs)
 
     def signs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[str, ...]] = {}
+        chosen = set(wanted)
         for batch in batches:
-            found = [list(signs(text, model, known)) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.list_(pa.string()))],
-                                             ["doc_id", "toxic", "signs"])
-
-    labelled = docs.join(F.broadcast(chosen), "doc_id").mapInArrow(signs_of, "doc_id long, toxic int, signs array<string>").checkpoint()
-    toxic_rows, clean_rows = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    best = (labelled.select("toxic", F.explode("signs").alias("sign")).groupBy("sign")
-            .agg((F.sum("toxic") / max(1, toxic_rows or 0)).alias("in_toxic"), (F.sum(1 - F.col("toxic")) / max(1, clean_rows or 0)).alias("in_clean"))
-            .where("in_toxic > in_clean").orderBy(F.desc(F.sqrt("in_toxic") - F.sqrt("in_clean")), "sign").limit(max_signs))
-    number = {row["sign"]: i for i, row in enumerate(best.select("sign").collect())}
-    kept = F.array_intersect("signs", F.lit(list(number)) if number else F.array().cast("array<string>"))
-    rows = [([number[s] for s in r["signs"]], r["toxic"]) for r in labelled.select("toxic", kept.alias("signs")).collect()]
-    weights, bias = fit(rows, len(number)) if toxic_rows and clean_rows else (np.zeros(len(number)), -5.0)
-    weight_of = {sign: float(weights[i]) for sign, i in number.items()}
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[str, ...]] = {}
-        for batch in batches:
-            sums = [sum(map(weight_of.__getitem__, sorted(signs(text, model, known, weight_of)))) for text in batch.column("text").to_pylist()]
-            scores = 1 / (1 + np.exp(-np.clip(np.array(sums, np.float64) + bias, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
-
-    return (docs.mapInArrow(scored, "doc_id long, score double")
-            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+            found = [sorted(signs(text, model, known, chosen)) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.string()))], ["doc_id", "signs"])
+
+    # The signs take little room in files, and both the regression and the scores need them.
+    docs.mapInArrow(signs_of, "doc_id long, signs array<string>").write.parquet(f"{folder}/signs")
+    found = spark.read.parquet(f"{folder}/signs")
+    if wanted and toxic_rows and clean_rows:
+        vectors = CountVectorizerModel.from_vocabulary(wanted, "signs", "features")
+        weight = F.when(F.col("toxic") == 1, 0.5 / toxic_rows).otherwise(0.5 / clean_rows)  # both labels weigh the same in total
+        regression = LogisticRegression(labelCol="toxic", weightCol="weight", regParam=REGULARISATION, standardization=False)
+        fitted = regression.fit(vectors.transform(with_labels(found, labels)).select("features", "toxic", weight.alias("weight")))
+        scored = fitted.transform(vectors.transform(found)).withColumn("score", vector_to_array("probability")[1])
+    else:
+        scored = found.withColumn("score", F.lit(0.5 if toxic_rows and clean_rows else 1 / (1 + exp(5))))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def run_score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -312,6 +312,20 @@ def test_toxicity_finds_word_ends_between_spaced_letters(spark):
     assert [got[i] for i in range(1000, 1005)] == [1, 1, 1, 0, 0]
 
 
+def many_labelled(spark):
+    """Made-up documents: the few insults stand in those whose ids come last by their hash."""
+    ids = [r.id for r in spark.range(21_000).orderBy(F.xxhash64("id"), "id").collect()]
+    toxic = set(ids[-300:])
+    rows = [(i, "idiot people" if i in toxic else "friend people", int(i in toxic)) for i in range(len(ids))]
+    return spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
+
+
+def test_toxicity_learns_from_every_label(spark):
+    rows = many_labelled(spark)
+    got = toxicity.score_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic")).join(rows, "doc_id")
+    assert got.count() == 21_000 and got.where("predicted != toxic").count() == 0
+
+
 def test_pipeline_judges_every_row_on_its_own(spark, tmp_path):
     """Made-up rows that repeat an id, lack one, or are the same throughout."""
     rng = np.random.default_rng(7)
