@@ -72,9 +72,9 @@ def load_and_validate(spark: SparkSession, source_dir: str, out_dir: str,
                       tables=TABLES) -> DataFrame:
     """Load each table under its fixed schema, conform it and split off unusable rows.
 
-    Every table is written once, partitioned by a ``quarantined`` flag, so the
-    conformed rows (``<out>/conformed/<table>/quarantined=false``) and the
-    quarantined ones come from one pass over the source.  The quarantined rows
+    The conformed rows (``<out>/conformed/<table>/quarantined=false``) and the
+    quarantined ones are written one after the other: a single write partitioned by
+    the flag would sort every task's rows in memory.  The quarantined rows
     are then copied, with their table name, to ``<out>/quarantine``.  A table
     whose file lacks a fixed column or has changed a type is not loaded; the
     problem is written to ``<out>/schema_errors`` and the job raises
@@ -88,9 +88,9 @@ def load_and_validate(spark: SparkSession, source_dir: str, out_dir: str,
         except SchemaMismatch as exc:
             errors.append((name, str(exc)))
             continue
-        flagged = conform(raw).withColumn("quarantined", quarantine_rule(raw))
         target = f"{out_dir}/conformed/{name}"
-        flagged.write.mode("overwrite").partitionBy("quarantined").parquet(target)
+        for flag, rows in (("false", raw.where(~quarantine_rule(raw))), ("true", raw.where(quarantine_rule(raw)))):
+            conform(rows).write.mode("overwrite").parquet(f"{target}/quarantined={flag}")
         written = spark.read.schema(
             T.StructType(schema_of(name).fields + [T.StructField("quarantined", T.BooleanType())])
         ).parquet(target)

@@ -133,3 +133,12 @@ def test_unreadable_changes_are_no_empty_table(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(type(spark.read), "parquet", fails)
         newest_rows(spark, f"{tmp_path}/log", ddl_schema("k string, n bigint"), ["k"], [F.desc("n")])
+
+
+def test_a_table_without_usable_rows_loads_as_empty(spark, tmp_path):
+    """Made-up vendors without a number: all are quarantined, and readers of the load find no row."""
+    rows = spark.createDataFrame([(None, "A"), ("  ", "B")], "vend_no string, ven_name string")
+    rows.write.parquet(f"{tmp_path}/in/vendor.parquet")
+    counts = audits.load_and_validate(spark, f"{tmp_path}/in", f"{tmp_path}/out", tables=["vendor"]).collect()
+    assert [tuple(r) for r in counts] == [("vendor", 2, 0, 2)]
+    assert audits.conformed_sources(spark, f"{tmp_path}/out", tables=["vendor"]).vendor.count() == 0
