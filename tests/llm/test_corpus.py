@@ -326,6 +326,13 @@ def test_toxicity_learns_from_every_label(spark):
     assert got.count() == 21_000 and got.where("predicted != toxic").count() == 0
 
 
+def test_pipeline_learns_toxicity_from_every_label(spark, tmp_path):
+    rows = many_labelled(spark)
+    rows.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, rows.select("doc_id", "text"), str(tmp_path))
+    assert kept.count() == 20_700 and kept.where("text LIKE '%idiot%'").count() == 0
+
+
 def test_pipeline_judges_every_row_on_its_own(spark, tmp_path):
     """Made-up rows that repeat an id, lack one, or are the same throughout."""
     rng = np.random.default_rng(7)
