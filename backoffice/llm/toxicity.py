@@ -6,13 +6,13 @@ disguise is taken as a noisy channel: a lattice holds, for every character, the
 letters it may stand for, and Viterbi decoding picks the likeliest word under a
 character language model of the corpus.  Between characters that stand alone, a
 second lattice chooses at every gap whether a word goes on or ends, by the words of
-the labelled documents.  The restored text is then scored.
+the corpus.  The restored text is then scored.
 
 The score is a logistic regression on word beginnings, so that inflected and
 compound forms count like the words they start with.  The beginnings are those
 that toxic documents have most above others, so a text without any is clean.  They are
 counted over all labelled documents, and Spark fits the regression to all of them; the
-character model counts all texts.
+character model counts the letters and words of all texts.
 
 Missing and empty texts get the score of a text without any sign of toxicity.
 Every input row gives a row, repeated ones too; documents without a label, or with
@@ -54,6 +54,7 @@ PREFIXES = range(3, 9)
 REGULARISATION = 1e-5
 ID_SLOTS = 1 << 26
 LONGEST_SPACED = 24  # letters of a word with gaps in it
+COUNTED_ROWS = 1_000  # texts whose words or signs are counted at once, before Spark adds the counts up
 
 
 class CharacterModel:
@@ -116,16 +117,25 @@ class CharacterModel:
         return " ".join(reversed(words))
 
 
+def slices(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list[list]]:
+    """The columns' values, for a bounded number of rows at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), COUNTED_ROWS):
+            some = batch.slice(start, COUNTED_ROWS)
+            yield [some.column(name).to_pylist() for name in columns]
+
+
 def word_counts(docs: DataFrame, most: int = 50_000) -> dict[str, int]:
     """The most frequent words and how often they occur."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Counter(word for text in batch.column("text").to_pylist() for word in _WORD.findall((text or "").lower()))
+        for texts, in slices(batches, "text"):
+            found = Counter(word for text in texts for word in _WORD.findall((text or "").lower()))
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
     counts = docs.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {row["word"]: row["n"] for row in counts.orderBy(F.desc("n"), "word").limit(most).collect()}
+    # Behind coalesce, tasks pick the words; without it, every partition would send that many to the driver.
+    return {row["word"]: row["n"] for row in counts.orderBy(F.desc("n"), "word").limit(most).coalesce(1).collect()}
 
 
 def letter_counts(docs: DataFrame) -> np.ndarray:
@@ -164,11 +174,11 @@ def signs(text: str | None, model: CharacterModel, known: dict[str, tuple[str, .
     for token in set(_TOKEN.findall(text)):
         beginnings = known.get(token)
         if beginnings is None:
-            if len(known) > 200_000:
+            if len(known) > 50_000:
                 known.clear()
             restored = model.restore(token) if _DISGUISE.search(token) and _LETTER.search(token) else token
-            beginnings = tuple(word[:n] for word in _WORD.findall(restored) for n in PREFIXES
-                               if len(word) >= n and (wanted is None or word[:n] in wanted))
+            beginnings = tuple([word[:n] for word in ((restored,) if restored.isalnum() else _WORD.findall(restored))
+                                for n in PREFIXES if len(word) >= n and (wanted is None or word[:n] in wanted)])
             known[token] = beginnings
         found.update(beginnings)
     return found
@@ -178,7 +188,8 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of labelled documents, with their labels.
 
     A bitmap of hashed ids, 8 MB at most, leaves out nearly all other documents before
-    the join, so that their rows are not exchanged.
+    the join, so that their rows are not exchanged.  The labels are never gathered in one
+    place, however few they are, so the join works alike at every size.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)) + 1
     bitmaps = (labels.where("doc_id IS NOT NULL").groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
@@ -188,7 +199,7 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marked = F.expr("shiftright(byte, cast(place % 8 AS int)) & 1 = 1")
     return (docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), "bucket")
             .select(*docs.columns, byte.alias("byte"), place.alias("place")).where(marked)
-            .select(*docs.columns).join(labels, "doc_id"))
+            .select(*docs.columns).join(labels.hint("merge"), "doc_id"))
 
 
 def best_signs(labelled: DataFrame, toxic_rows: int, clean_rows: int, model: CharacterModel, most: int) -> list[str]:
@@ -196,9 +207,9 @@ def best_signs(labelled: DataFrame, toxic_rows: int, clean_rows: int, model: Cha
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[str, ...]] = {}
-        for batch in batches:
+        for columns in slices(batches, "text", "toxic"):
             found = Counter(), Counter()
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+            for text, toxic in zip(*columns):
                 found[toxic].update(signs(text, model, known))
             for toxic, counts in enumerate(found):
                 yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array([toxic] * len(counts), pa.int32()),
@@ -221,12 +232,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column | None =
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)").where(~held_out)
     spark, folder = docs.sparkSession, shared_dir(docs.sparkSession, "toxicity", new_run_id())
-    with_labels(docs, labels).select("text", "toxic").write.parquet(f"{folder}/labelled")
-    labelled = spark.read.parquet(f"{folder}/labelled")
-    toxic_rows, clean_rows = (n or 0 for n in labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())
+    toxic_rows, clean_rows = (n or 0 for n in with_labels(docs.select("doc_id"), labels).agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())
 
-    model = CharacterModel(letter_counts(docs), word_counts(labelled))
-    wanted = best_signs(labelled, toxic_rows, clean_rows, model, max_signs)
+    model = CharacterModel(letter_counts(docs), word_counts(docs))
+    wanted = best_signs(with_labels(docs, labels), toxic_rows, clean_rows, model, max_signs)
 
     def signs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[str, ...]] = {}
@@ -240,9 +249,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column | None =
     found = spark.read.parquet(f"{folder}/signs")
     if wanted and toxic_rows and clean_rows:
         vectors = CountVectorizerModel.from_vocabulary(wanted, "signs", "features")
-        weight = F.when(F.col("toxic") == 1, 0.5 / toxic_rows).otherwise(0.5 / clean_rows)  # both labels weigh the same in total
+        # Documents with the same signs and label are one row with their joint weight, which gives the same regression.
+        # The fit reads them several times, so they are written first.
+        with_labels(found, labels).groupBy("signs", "toxic").agg(F.count("*").alias("n")).write.parquet(f"{folder}/alike")
+        alike = spark.read.parquet(f"{folder}/alike")
+        weight = F.col("n") * F.when(F.col("toxic") == 1, 0.5 / toxic_rows).otherwise(0.5 / clean_rows)  # both labels weigh the same in total
         regression = LogisticRegression(labelCol="toxic", weightCol="weight", regParam=REGULARISATION, standardization=False)
-        fitted = regression.fit(vectors.transform(with_labels(found, labels)).select("features", "toxic", weight.alias("weight")))
+        # Every step of the fit exchanges a gradient for each partition, so there are no more of them than cores.
+        fitted = regression.fit(vectors.transform(alike).select("features", "toxic", weight.alias("weight"))
+                                .coalesce(spark.sparkContext.defaultParallelism))
         scored = fitted.transform(vectors.transform(found)).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = found.withColumn("score", F.lit(0.5 if toxic_rows and clean_rows else 1 / (1 + exp(5))))

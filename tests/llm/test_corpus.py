@@ -312,6 +312,19 @@ def test_toxicity_finds_word_ends_between_spaced_letters(spark):
     assert [got[i] for i in range(1000, 1005)] == [1, 1, 1, 0, 0]
 
 
+def test_toxicity_knows_words_of_documents_without_labels(spark):
+    """Made-up documents: only those without a label have the harmless word that ends like the insult."""
+    rng = np.random.default_rng(7)
+    plain = ["table", "window", "garden", "people", "winter", "letter", "simple", "number"]
+    text = lambda *more: " ".join([*rng.choice(plain, 20), *more])
+    rows = [(i, text("hell" if i % 3 == 0 else "friend"), int(i % 3 == 0)) for i in range(150)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(i, text("shell")) for i in range(200, 350)]
+                                 + [(1000, text("s h e l l")), (1001, text("h e l l"))], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert (got[1000], got[1001]) == (0, 1)
+
+
 def many_labelled(spark):
     """Made-up documents: the few insults stand in those whose ids come last by their hash."""
     ids = [r.id for r in spark.range(21_000).orderBy(F.xxhash64("id"), "id").collect()]
