@@ -30,29 +30,28 @@ class _Contexts:
     """What each block has seen so far, and how good its predictions were."""
 
     def __init__(self, blocks: int):
-        self.lanes = np.arange(blocks)
+        self.bases = np.arange(blocks) * _SLOTS
+        self.states = np.arange(blocks) * 2
         self.tables = np.zeros((2, blocks * _SLOTS), np.uint16)  # by the last two ids, by the last id
-        self.hits = np.full((2, blocks), _TOTAL // 8, np.int64)
-        self.chance = np.full(2 * blocks, _TOTAL // 8, np.int64)
-        self.last = np.zeros(blocks, np.int64)
-        self.before = np.zeros(blocks, np.int64)
+        self.hits = np.full((2, blocks), _TOTAL // 8, np.int32)
+        self.chances = np.full(2 * blocks, _TOTAL // 8, np.int32)
+        self.last = np.zeros(blocks, np.uint32)
+        self.before = np.zeros(blocks, np.uint32)
 
     def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """For the first ``n`` blocks: the predicted rank and the chance of a hit out of 65,536."""
-        base = self.lanes[:n] * _SLOTS
-        last = self.last[:n]
+        base, last = self.bases[:n], self.last[:n]
         self.at = (base + ((self.before[:n] * 40503 + last * 2654435761 >> 9) & _SLOTS - 1), base + (last & _SLOTS - 1))
         self.guesses = tuple(table.take(at) for table, at in zip(self.tables, self.at))
         two, one = self.guesses
-        self.guess = np.where(self.hits[0, :n] >= self.hits[1, :n], two, one)
-        self.state = self.lanes[:n] * 2 + (two == one)
-        return self.guess, self.chance.take(self.state)
+        self.state = self.states[:n] + (two == one)
+        self.chance = self.chances.take(self.state)
+        return np.where(self.hits[0, :n] >= self.hits[1, :n], two, one), self.chance
 
     def update(self, n: int, ranks: np.ndarray, hit: np.ndarray) -> None:
-        chance = self.chance[self.state]
-        self.chance[self.state] = chance + (np.where(hit, _TOTAL - 64, 64) - chance >> 5)
+        self.chances[self.state] = self.chance + (hit * np.int32(_TOTAL - 128) + 64 - self.chance >> 5)
         for table, at, guess, hits in zip(self.tables, self.at, self.guesses, self.hits):
-            hits[:n] += np.where(guess == ranks, _TOTAL, 0) - hits[:n] >> 4
+            hits[:n] += (guess == ranks) * np.int32(_TOTAL) - hits[:n] >> 4
             table[at] = ranks
         self.before[:n] = self.last[:n]
         self.last[:n] = ranks
@@ -74,30 +73,31 @@ def encode(ids: np.ndarray) -> dict[str, object]:
 
     A stream may hold up to 65,536 different ids.
     """
-    symbols, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
     if len(symbols) > _TOTAL:
         raise ValueError("too many different ids in one stream; split it")
     if not len(ids):
         return {"total": 0, "symbols": b"", "frequencies": b"", "blocks": [], "checksums": []}
-    frequencies = _frequencies(counts)
+    frequencies = _frequencies(counts[symbols]).astype(np.uint64)
     starts = np.cumsum(frequencies) - frequencies
     lengths = _lengths(len(ids))
-    padded = np.zeros(len(lengths) * BLOCK, np.int64)
-    padded[:len(ids)] = ranks
+    rank_of = np.zeros(len(counts), np.uint16)
+    rank_of[symbols] = np.arange(len(symbols))
+    padded = np.zeros(len(lengths) * BLOCK, np.uint16)
+    padded[:len(ids)] = rank_of[ids]
     columns = np.ascontiguousarray(padded.reshape(-1, BLOCK).T)
 
     blocks = len(lengths)
-    contexts = _Contexts(blocks)
+    contexts, every = _Contexts(blocks), np.arange(blocks)
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, 1 << 48, np.uint64)
     width = 2 * BLOCK + 3
     digits, used = np.zeros(blocks * width, np.uint32), np.arange(0, blocks * width, width)
 
-    def narrow(lanes: np.ndarray | slice, start: np.ndarray, share: np.ndarray) -> None:
-        part = size[lanes] >> _16
-        new_low, new_size = low[lanes] + start.astype(np.uint64) * part, share.astype(np.uint64) * part
-        short = new_size < _LOW
-        if short.any():
-            at = contexts.lanes[lanes][short]
+    def narrow(lanes: np.ndarray, new_low: np.ndarray, new_size: np.ndarray) -> None:
+        short = np.flatnonzero(new_size < _LOW)
+        if len(short):
+            at = lanes[short]
             digits[used[at]] = new_low[short] >> _32  # bit 16 is a carry into the digit before
             used[at] += 1
             new_low[short] = (new_low[short] & _MASK) << _16
@@ -109,10 +109,13 @@ def encode(ids: np.ndarray) -> dict[str, object]:
         actual = columns[step, :n]
         guess, chance = contexts.predict(n)
         hit = guess == actual
-        narrow(slice(0, n), np.where(hit, 0, chance), np.where(hit, chance, _TOTAL - chance))
+        part = size[:n] >> _16
+        share = chance.astype(np.uint64) * part
+        narrow(every[:n], low[:n] + np.where(hit, 0, share), np.where(hit, share, (part << _16) - share))
         missed = np.flatnonzero(~hit)
         if len(missed):
-            narrow(missed, starts[actual[missed]], frequencies[actual[missed]])
+            part, ranks = size[missed] >> _16, actual[missed]
+            narrow(missed, low[missed] + starts[ranks] * part, frequencies[ranks] * part)
         contexts.update(n, actual, hit)
     for shift in (32, 16, 0):
         value = low >> np.uint64(shift)
@@ -134,26 +137,25 @@ def decode(coded: dict[str, object]) -> np.ndarray:
     if not coded["total"]:
         return np.zeros(0, np.uint32)
     symbols = np.frombuffer(coded["symbols"], "<u4")
-    frequencies = np.frombuffer(coded["frequencies"], "<u4").astype(np.int64)
+    frequencies = np.frombuffer(coded["frequencies"], "<u4").astype(np.uint64)
     starts = np.cumsum(frequencies) - frequencies
-    rank_at = np.repeat(np.arange(len(symbols)), frequencies)
+    rank_at = np.repeat(np.arange(len(symbols), dtype=np.uint16), frequencies.astype(np.int64))
     lengths = _lengths(coded["total"])
     blocks = len(lengths)
-    digits = np.zeros((max(map(len, coded["blocks"])) // 2 + 1, blocks), np.uint64)
-    for i, block in enumerate(coded["blocks"]):
-        digits[:len(block) // 2, i] = np.frombuffer(block, "<u2")
-
-    contexts = _Contexts(blocks)
-    value = (digits[0] << _32) | (digits[1] << _16) | digits[2]
-    size, used = np.full(blocks, 1 << 48, np.uint64), np.full(blocks, 3)
-    columns = np.zeros((BLOCK, blocks), np.int64)
-
-    def narrow(lanes: np.ndarray | slice, start: np.ndarray, share: np.ndarray, part: np.ndarray) -> None:
-        new_value, new_size = value[lanes] - start.astype(np.uint64) * part, share.astype(np.uint64) * part
-        short = new_size < _LOW
-        if short.any():
-            at = contexts.lanes[lanes][short]
-            new_value[short] = (new_value[short] << _16) | digits[used[at], at]
+    digits = np.frombuffer(b"".join(coded["blocks"]), "<u2")
+    used = np.cumsum([0, *map(len, coded["blocks"])])[:-1] // 2
+
+    contexts, every = _Contexts(blocks), np.arange(blocks)
+    first, second, third = (digits[used + i].astype(np.uint64) for i in range(3))
+    value, used = (first << _32) | (second << _16) | third, used + 3
+    size = np.full(blocks, 1 << 48, np.uint64)
+    columns = np.zeros((BLOCK, blocks), np.uint16)
+
+    def narrow(lanes: np.ndarray, new_value: np.ndarray, new_size: np.ndarray) -> None:
+        short = np.flatnonzero(new_size < _LOW)
+        if len(short):
+            at = lanes[short]
+            new_value[short] = (new_value[short] << _16) | digits[used[at]]
             used[at] += 1
             new_size[short] <<= _16
         value[lanes], size[lanes] = new_value, new_size
@@ -162,14 +164,15 @@ def decode(coded: dict[str, object]) -> np.ndarray:
         n = blocks if step < lengths[-1] else blocks - 1
         guess, chance = contexts.predict(n)
         part = size[:n] >> _16
-        hit = value[:n] < chance.astype(np.uint64) * part
-        narrow(slice(0, n), np.where(hit, 0, chance), np.where(hit, chance, _TOTAL - chance), part)
-        ranks = guess.astype(np.int64)
+        share = chance.astype(np.uint64) * part
+        hit = value[:n] < share
+        narrow(every[:n], value[:n] - np.where(hit, 0, share), np.where(hit, share, (part << _16) - share))
+        ranks = guess
         missed = np.flatnonzero(~hit)
         if len(missed):
             part = size[missed] >> _16
             found = rank_at[np.minimum(value[missed] // part, np.uint64(_TOTAL - 1)).astype(np.int64)]
-            narrow(missed, starts[found], frequencies[found], part)
+            narrow(missed, value[missed] - starts[found] * part, frequencies[found] * part)
             ranks[missed] = found
         contexts.update(n, ranks, hit)
         columns[step, :n] = ranks

@@ -10,6 +10,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -53,8 +54,10 @@ class WordIds:
         for word in words - self.known.keys():
             plain = _PLAIN.fullmatch(text := word.decode())
             if plain:  # one run of letters: the model alone gives the same ids, sooner
-                pieces = tokenize("".join([letters[b] for b in plain[1].lower().encode()]))
-                self.known[word] = np.array([p.id for p in pieces], "<u4").tobytes() + self.ends[plain[2]]
+                run, end = plain.groups()
+                run = run.lower()
+                ids = [p.id for p in tokenize(run if run.isascii() else "".join([letters[b] for b in run.encode()]))]
+                self.known[word] = pack(f"<{len(ids)}I", *ids) + self.ends[end]
             else:
                 others.append((word, text))
         if others:

@@ -153,6 +153,16 @@ def test_range_coder_round_trip(size):
             range_coder.decode(coded)
 
 
+def test_range_coder_counts_ids_without_sorting_them(monkeypatch):
+    """Sorting a stream of millions of ids takes longer than coding it."""
+    ids = np.random.default_rng(5).zipf(1.3, 5000) % 49_408
+    with monkeypatch.context() as m:
+        for name in ("unique", "sort", "argsort"):
+            m.delattr(np, name)
+        coded = range_coder.encode(ids)
+    assert (range_coder.decode(coded) == ids).all()
+
+
 def test_token_files_round_trip(spark, docs, none, tmp_path):
     path = tokenizer_path("word_bpe_49k.json")
     token_files.write_token_files(docs, f"{tmp_path}/ids", path, end_id=1)
