@@ -6,7 +6,8 @@ contains it.  Rather than re-reading the ledger once per list (a correlated
 subquery), the lines are aggregated once with a partial (map-side) sum and a
 partial ``collect_set`` per list, and the sets are then merged over a window on
 the coarser keys.  The window runs over already-aggregated rows, so the second
-exchange moves only the small totals table.
+exchange moves only the small totals table.  A list is put together once per
+coarser group and then copied to the group's rows.
 """
 
 from __future__ import annotations
@@ -46,12 +47,20 @@ def totals_with_lists(lines: DataFrame, total_keys: Sequence[str], amount: str,
         aggs.append(F.collect_set(value).alias(f"__set_{name}"))
     grouped = lines.groupBy(*total_keys).agg(*aggs)
 
-    w = Window.partitionBy(*list_keys)
-    merged = grouped.select(
-        *grouped.columns,
-        *[F.array_distinct(F.flatten(F.collect_list(f"__set_{name}").over(w))).alias(f"__all_{name}")
+    finer_keys = [k for k in total_keys if k not in list_keys]
+    by_group = Window.partitionBy(*list_keys).orderBy(*(finer_keys or list_keys))
+    whole_group = by_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = [*total_keys, amount_name]
+    sets = grouped.select(
+        *totals, F.row_number().over(by_group).alias("__row"),
+        *[F.collect_list(f"__set_{name}").over(whole_group).alias(f"__sets_{name}") for name in lists])
+    merged = sets.select(
+        *totals,
+        *[F.when(F.col("__row") == 1, F.array_distinct(F.flatten(f"__sets_{name}"))).alias(f"__all_{name}")
           for name in lists])
-    return merged.select(
-        *[c for c in grouped.columns if not c.startswith("__set_")],
-        *[sorted_list_text(F.col(f"__all_{name}"), escape=spec.escape).alias(name)
+    texts = merged.select(
+        *totals,
+        *[sorted_list_text(F.col(f"__all_{name}"), escape=spec.escape).alias(f"__text_{name}")
           for name, spec in lists.items()])
+    return texts.select(
+        *totals, *[F.first(f"__text_{name}").over(whole_group).alias(name) for name in lists])

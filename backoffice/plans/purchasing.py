@@ -223,9 +223,10 @@ def po_requestors(purchase: DataFrame, transact: DataFrame,
     A line qualifies when it carries the order number and year and posts on or
     after the order date, so only the latest posting per (order, year,
     charged unit) matters: the ledger is reduced to that before the join.
+    Lines posted before ``since`` precede every order shown and are not read.
     Rows come back sorted by department, NULL first.
     """
-    latest = (transact.where(F.col("enc_no").isNotNull())
+    latest = (transact.where(F.col("enc_no").isNotNull() & (F.col("trans_date") >= ntz(since)))
               .groupBy(F.col("enc_no").alias("po_no"), "yr", "key_orgn")
               .agg(F.max("trans_date").alias("last_post")))
     orders = purchase.where(F.col("po_date") >= ntz(since))

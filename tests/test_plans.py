@@ -72,3 +72,16 @@ def test_text_filters_reach_the_scan(spark):
     """Trimmed text can't be pushed down, so the stored text is tested first."""
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(check_no,0\)", plan_of(purchasing.run_ap_checks(spark, data_dir("sf0.01"))))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(yr,19\)", plan_of(purchasing.run_purchase_orders(spark, data_dir("sf0.01"))))
+
+
+def test_postings_before_the_first_order_date_are_not_read(spark):
+    plan = plan_of(purchasing.run_po_requestors(spark, data_dir("sf0.01")))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(trans_date", plan)
+
+
+@pytest.mark.parametrize("job", [purchasing.run_ap_checks, purchasing.run_invoices])
+def test_lists_are_put_together_once_per_group(spark, job):
+    """A vendor's markers ``000`` and ``VOID`` share one long list over hundreds of dates."""
+    plan = plan_of(job(spark, data_dir("sf0.01")))
+    assert "array_join" in plan
+    assert plan.rindex("array_join") < plan.rindex(") Window")  # operators are described from the scan upwards
